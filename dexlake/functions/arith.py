@@ -3,8 +3,8 @@
 Spark's ``div`` on decimals returns a wrapping BIGINT and ``/`` rounds, so
 exact floors are built from ``(a - a % b) / b`` with ``try_divide`` (null on
 overflow) and checked against the signed 64-bit range before narrowing.
-Numerators that exceed 38 digits are handled by long division in chunks of
-at most 18 decimal digits, so no intermediate value leaves DECIMAL(38,0).
+Numerators that would exceed 38 digits are split into at most two divisions
+by powers of ten, so no intermediate value leaves DECIMAL(38,0).
 """
 
 from __future__ import annotations
@@ -32,24 +32,30 @@ def floor_div(a: Column, b: Column) -> Column:
 def scaled_floor_div(num: Column, den: Column, exp: Column, limit: int = I64_MAX) -> Column:
     """Exact floor(num * 10^exp / den) as DECIMAL(38,0), or null when it exceeds ``limit``.
 
-    ``num`` and ``den`` are unsigned 64-bit values, ``den`` > 0 and 0 <= exp <= 38.
-    The quotient is built digit-chunk by digit-chunk: q <- q * 10^k + (r * 10^k) div den.
+    ``num`` and ``den`` are unsigned 64-bit values (at most 20 digits), ``den`` > 0,
+    0 <= exp <= 38 and ``limit`` <= 2^63-1.  Three flat cases keep every
+    intermediate inside DECIMAL(38,0) and the expression tree small:
+
+    * exp <= 18: num * 10^exp has at most 38 digits, divide once;
+    * exp <= 36: a result within the limit needs num < den, so t = num * 10^18
+      fits and the quotient is floor(t / den) * 10^(exp-18) plus the floor of
+      the remainder scaled by the same power;
+    * exp <= 38: likewise num * 10^18 < den is needed, so num * 10^36 fits.
     """
     n, d = num.cast(D38), den.cast(D38)
+    e = exp.cast("int")
     lim = F.lit(limit).cast(D38)
-    q = floor_div(n, d)
-    r = n % d
-    chunks = [
-        F.least(exp, F.lit(18)),
-        F.least(F.greatest(exp - 18, F.lit(0)), F.lit(18)),
-        F.greatest(exp - 36, F.lit(0)),
-    ]
-    for k in chunks:
+
+    def two_step(t: Column, k: Column) -> Column:
         p = pow10(k)
-        t = r * p
-        step = floor_div(t, d)
-        q = F.when(q.isNotNull() & (q <= lim) & step.isNotNull(), (q * p).cast(D38) + step)
-        r = t % d
+        return floor_div(t, d) * p + floor_div((t % d) * p, d)
+
+    t18 = n * pow10(F.lit(18))
+    q = (
+        F.when(e <= 18, floor_div(n * pow10(F.least(e, F.lit(18))), d))
+        .when((e <= 36) & (n < d), two_step(t18, F.greatest(e - 18, F.lit(0))))
+        .when((e <= 38) & (n < d) & (t18 < d), two_step(t18 * pow10(F.lit(18)), F.greatest(e - 36, F.lit(0))))
+    )
     return F.when(q <= lim, q)
 
 

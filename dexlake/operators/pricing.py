@@ -15,8 +15,9 @@ def integer_price(vsol: Column, vtok: Column, decimals: Column) -> Column:
     return F.when(ok, scaled_floor_div(vsol, vtok, decimals.cast("int"))).cast("bigint")
 
 
-def integer_price_reason(vsol: Column, vtok: Column, decimals: Column) -> Column:
-    price = integer_price(vsol, vtok, decimals)
+def integer_price_reason(vsol: Column, vtok: Column, decimals: Column, price: Column | None = None) -> Column:
+    """Why :func:`integer_price` is null; pass an already computed ``price`` column to reuse it."""
+    price = integer_price(vsol, vtok, decimals) if price is None else price
     return (
         F.when(vtok == 0, F.lit("zero_token_reserves"))
         .when((decimals < 0) | (decimals > 38), F.lit("bad_decimals"))
@@ -70,7 +71,7 @@ def with_trade_pricing(events: DataFrame) -> DataFrame:
     e = events
     vsol, vtok, dec = F.col("virtual_sol_reserves"), F.col("virtual_token_reserves"), F.col("decimals")
     df = e.withColumn("price", integer_price(vsol, vtok, dec)).withColumn(
-        "price_reason", integer_price_reason(vsol, vtok, dec)
+        "price_reason", integer_price_reason(vsol, vtok, dec, F.col("price"))
     )
     bps = progress_bps(F.col("total_claimed_tokens"), F.col("real_token_reserves"))
     df = df.withColumns(progress_columns(bps))

@@ -1,8 +1,9 @@
 """Named jobs over a folder of landed tables: each takes (spark, root[, programs]) and returns a DataFrame.
 
 ``root`` holds one Parquet dataset per input table (``raw_tx.parquet``, ...).
-Jobs that look at program ids take a :class:`~dexlake.programs.Programs`
-value, mainnet by default.
+Jobs that look at program ids take an optional :class:`~dexlake.programs.Programs`
+value; left out, the ids come from the session settings (see
+:meth:`Programs.of`), so every job can also be called as ``job(spark, root)``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dexlake.operators import resolve as rs
 from dexlake.operators import routing as rt
 from dexlake.operators import state as st
 from dexlake.operators import transactions as tx
-from dexlake.programs import MAINNET, Programs
+from dexlake.programs import Programs
 from dexlake.sources.tables import read_table
 
 
@@ -30,23 +31,28 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # =========================================================================== accounts
 
 
-def decode_curve_snapshots(spark, root, programs: Programs = MAINNET):
+def decode_curve_snapshots(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.curve_snapshots(_t(spark, root, "account_snapshots"), programs)
 
 
-def decode_pool_snapshots(spark, root, programs: Programs = MAINNET):
+def decode_pool_snapshots(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.pool_snapshots(_t(spark, root, "account_snapshots"), programs)
 
 
-def decode_launchlab_snapshots(spark, root, programs: Programs = MAINNET):
+def decode_launchlab_snapshots(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.launchlab_snapshots(_t(spark, root, "account_snapshots"), programs)
 
 
-def token_account_balances(spark, root, programs: Programs = MAINNET):
+def token_account_balances(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.token_accounts(_t(spark, root, "account_snapshots"), programs)
 
 
-def mint_decimals(spark, root, programs: Programs = MAINNET):
+def mint_decimals(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.mint_decimals(_t(spark, root, "account_snapshots"), _t(spark, root, "token_catalog"), programs)
 
 
@@ -71,15 +77,18 @@ def parse_metadata_docs(spark, root):
     return acc.parse_metadata_docs(_t(spark, root, "metadata_docs"))
 
 
-def account_kind(spark, root, programs: Programs = MAINNET):
+def account_kind(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.account_kind(_t(spark, root, "account_snapshots"), programs)
 
 
-def decode_full_account_layouts(spark, root, programs: Programs = MAINNET):
+def decode_full_account_layouts(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return acc.full_layouts(_t(spark, root, "account_snapshots"), programs)
 
 
-def float_curve_price(spark, root, programs: Programs = MAINNET):
+def float_curve_price(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     curves = decode_curve_snapshots(spark, root, programs)
     tokens = _t(spark, root, "token_catalog").where(F.col("bonding_curve").isNotNull())
     j = curves.join(tokens.select(F.col("bonding_curve").alias("pubkey"), "mint", "decimals"), "pubkey")
@@ -89,7 +98,8 @@ def float_curve_price(spark, root, programs: Programs = MAINNET):
     )
 
 
-def pool_price(spark, root, programs: Programs = MAINNET):
+def pool_price(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     pools = decode_pool_snapshots(spark, root, programs)
     cat = _t(spark, root, "pool_catalog").select(F.col("pool").alias("pubkey"), "mint")
     tokens = _t(spark, root, "token_catalog").select("mint", "decimals")
@@ -100,7 +110,8 @@ def pool_price(spark, root, programs: Programs = MAINNET):
     )
 
 
-def launchlab_price(spark, root, programs: Programs = MAINNET):
+def launchlab_price(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     s = decode_launchlab_snapshots(spark, root, programs)
     return s.select(
         "pubkey", "write_version",
@@ -108,7 +119,8 @@ def launchlab_price(spark, root, programs: Programs = MAINNET):
     )
 
 
-def publish_price_updates(spark, root, programs: Programs = MAINNET):
+def publish_price_updates(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     tracked = current_tracked_set(spark, root)
     return rt.price_updates(_t(spark, root, "account_snapshots"), tracked, programs)
 
@@ -120,12 +132,14 @@ def _classified(spark, root, programs):
     return tx.with_platform_and_class(_t(spark, root, "raw_tx"), programs)
 
 
-def tx_platform(spark, root, programs: Programs = MAINNET):
+def tx_platform(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     raw = _t(spark, root, "raw_tx")
     return raw.select("topic_partition", "topic_offset", tx.platform(programs).alias("platform")).dropDuplicates(tx.DELIVERY_KEY)
 
 
-def tx_prefilter(spark, root, programs: Programs = MAINNET, program_ids: list[str] | None = None):
+def tx_prefilter(spark, root, programs: Programs | None = None, program_ids: list[str] | None = None):
+    programs = Programs.of(spark, programs)
     ids = program_ids or [programs.curve, programs.swap, programs.launchlab]
     kept = tx.prefilter(_t(spark, root, "raw_tx"), ids)
     return kept.select("topic_partition", "topic_offset", F.col("slot").cast(U64).alias("slot")).dropDuplicates(tx.DELIVERY_KEY)
@@ -136,15 +150,18 @@ def _class_of(spark, root, programs, platform_name):
     return df.select("topic_partition", "topic_offset", "event_class").dropDuplicates(tx.DELIVERY_KEY)
 
 
-def curve_event_class(spark, root, programs: Programs = MAINNET):
+def curve_event_class(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return _class_of(spark, root, programs, tx.CURVE)
 
 
-def swap_event_class(spark, root, programs: Programs = MAINNET):
+def swap_event_class(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return _class_of(spark, root, programs, tx.SWAP)
 
 
-def launchlab_event_class(spark, root, programs: Programs = MAINNET):
+def launchlab_event_class(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _class_of(spark, root, programs, tx.LAUNCHLAB)
     return df.withColumn("quarantine_reason", F.when(F.col("event_class").isNotNull(), F.lit("launchlab decoder missing")))
 
@@ -155,20 +172,23 @@ def _curve_trades_all(spark, root, programs):
     return df.where((F.col("platform") == tx.CURVE) & (F.col("event_class") == "trade"))
 
 
-def instruction_name(spark, root, programs: Programs = MAINNET):
+def instruction_name(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _curve_trades_all(spark, root, programs)
     name = tx.instruction_name(F.col("log_messages"))
     out = df.select("topic_partition", "topic_offset", name.alias("ix_name"))
     return out.withColumn("is_buy", tx.is_buy_of(F.col("ix_name"))).dropDuplicates(tx.DELIVERY_KEY)
 
 
-def log_direction(spark, root, programs: Programs = MAINNET):
+def log_direction(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _classified(spark, root, programs).where(F.col("platform").isin(tx.CURVE, tx.SWAP) & (F.col("event_class") == "trade"))
     out = df.select("topic_partition", "topic_offset", "platform", tx.log_direction(F.col("log_messages")).alias("direction"))
     return out.dropDuplicates(tx.DELIVERY_KEY)
 
 
-def decode_trade_payload(spark, root, programs: Programs = MAINNET):
+def decode_trade_payload(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     from dexlake.functions.binary import b58
 
     df = _curve_trades_all(spark, root, programs).select(
@@ -187,7 +207,8 @@ def decode_trade_payload(spark, root, programs: Programs = MAINNET):
     )
 
 
-def decode_fee_logs(spark, root, programs: Programs = MAINNET):
+def decode_fee_logs(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _curve_trades_all(spark, root, programs)
     logs = F.col("log_messages")
     out = df.select(
@@ -198,7 +219,8 @@ def decode_fee_logs(spark, root, programs: Programs = MAINNET):
     return out.dropDuplicates(tx.DELIVERY_KEY)
 
 
-def curve_and_mint_from_balances(spark, root, programs: Programs = MAINNET):
+def curve_and_mint_from_balances(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _curve_trades_all(spark, root, programs)
     first = F.get(F.col("pre_token_balances"), 0)
     owner = tx.largest_post_balance_owner(F.col("post_token_balances"))
@@ -209,7 +231,8 @@ def curve_and_mint_from_balances(spark, root, programs: Programs = MAINNET):
     return out.dropDuplicates(tx.DELIVERY_KEY)
 
 
-def sol_and_token_moved(spark, root, programs: Programs = MAINNET):
+def sol_and_token_moved(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     df = _classified(spark, root, programs).where(F.col("platform").isin(tx.CURVE, tx.SWAP) & (F.col("event_class") == "trade"))
     inner = F.col("inner_instructions")
     token = F.when(F.col("platform") == tx.CURVE, tx.tokens_moved(inner, 0)).otherwise(tx.tokens_moved(inner, 1))
@@ -221,15 +244,18 @@ def sol_and_token_moved(spark, root, programs: Programs = MAINNET):
     return out.dropDuplicates(tx.DELIVERY_KEY)
 
 
-def decode_swap_trades(spark, root, programs: Programs = MAINNET):
+def decode_swap_trades(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return tx.swap_trades(_t(spark, root, "raw_tx"), programs)
 
 
-def decode_token_created(spark, root, programs: Programs = MAINNET):
+def decode_token_created(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return tx.token_creations(_t(spark, root, "raw_tx"), programs)
 
 
-def decode_migrations(spark, root, programs: Programs = MAINNET):
+def decode_migrations(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return tx.token_migrations(_t(spark, root, "raw_tx"), programs)
 
 
@@ -237,15 +263,18 @@ def address_text(spark, root):
     return tx.address_dictionary(_t(spark, root, "raw_tx"))
 
 
-def ingest_raw_trades(spark, root, programs: Programs = MAINNET):
+def ingest_raw_trades(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return tx.canonical_trades(_t(spark, root, "raw_tx"), programs)
 
 
-def trade_validity_rejects(spark, root, programs: Programs = MAINNET):
+def trade_validity_rejects(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return tx.trade_rejects(_t(spark, root, "raw_tx"), programs)
 
 
-def u64_range_rejects(spark, root, programs: Programs = MAINNET):
+def u64_range_rejects(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     trades = ingest_raw_trades(spark, root, programs)
     cols = ["virtual_sol_reserves", "virtual_token_reserves", "real_sol_reserves", "real_token_reserves",
             "sol_amount", "token_amount", "market_cap_lamports"]
@@ -255,19 +284,23 @@ def u64_range_rejects(spark, root, programs: Programs = MAINNET):
     return stacked.select("signature", "_c.column", "_c.value").where(F.col("value") > F.lit(9223372036854775807))
 
 
-def token_lifecycle(spark, root, programs: Programs = MAINNET):
+def token_lifecycle(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return an.token_lifecycle(decode_token_created(spark, root, programs), decode_migrations(spark, root, programs))
 
 
-def newest_tokens(spark, root, programs: Programs = MAINNET, n: int = 10):
+def newest_tokens(spark, root, programs: Programs | None = None, n: int = 10):
+    programs = Programs.of(spark, programs)
     return an.newest_tokens(token_lifecycle(spark, root, programs), n)
 
 
-def monthly_trade_partitions(spark, root, programs: Programs = MAINNET):
+def monthly_trade_partitions(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return an.monthly_partitions(ingest_raw_trades(spark, root, programs))
 
 
-def ingest_health(spark, root, programs: Programs = MAINNET):
+def ingest_health(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     raw = _t(spark, root, "raw_tx")
     return an.ingest_health(raw, tx.canonical_trades_with_reason(raw, programs))
 
@@ -276,22 +309,26 @@ def slot_gaps(spark, root):
     return an.slot_gaps(_t(spark, root, "raw_tx"))
 
 
-def missing_signatures(spark, root, existing: DataFrame, programs: Programs = MAINNET):
+def missing_signatures(spark, root, existing: DataFrame, programs: Programs | None = None):
     """Signatures decodable from the archive that ``existing`` (a trade table) lacks."""
+    programs = Programs.of(spark, programs)
     full = ingest_raw_trades(spark, root, programs)
     return an.missing_trades(full, existing).select("signature", "slot", F.col("ts").alias("received_ts"))
 
 
-def backfill_missing_trades(spark, root, existing: DataFrame, programs: Programs = MAINNET):
+def backfill_missing_trades(spark, root, existing: DataFrame, programs: Programs | None = None):
     """Trade rows to append so that ``existing`` covers every decodable archived trade."""
+    programs = Programs.of(spark, programs)
     return an.missing_trades(ingest_raw_trades(spark, root, programs), existing)
 
 
-def publish_tx_events(spark, root, programs: Programs = MAINNET):
+def publish_tx_events(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return rt.tx_events(_t(spark, root, "raw_tx"), programs)
 
 
-def archive_raw_tx(spark, root, programs: Programs = MAINNET):
+def archive_raw_tx(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     rows = rt.archive_rows(_t(spark, root, "raw_tx"), programs)
     return rows.select(
         "topic_partition", "topic_offset", "signature", F.col("slot").cast(U64).alias("slot"), "received_ts",
@@ -439,7 +476,8 @@ def _latest(spark, root):
     return acc.latest_state(_t(spark, root, "account_snapshots"))
 
 
-def resolve_curve_token(spark, root, programs: Programs = MAINNET):
+def resolve_curve_token(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     curves = acc.curve_snapshots(_latest(spark, root), programs)
     return rs.resolve_curve_tokens(
         _t(spark, root, "token_catalog"), curves, address_map(spark, root), metadata_precedence(spark, root),
@@ -447,7 +485,8 @@ def resolve_curve_token(spark, root, programs: Programs = MAINNET):
     )
 
 
-def resolve_pool_token(spark, root, programs: Programs = MAINNET):
+def resolve_pool_token(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     pools = acc.pool_snapshots(_latest(spark, root), programs)
     out = rs.resolve_pool_tokens(
         _t(spark, root, "token_catalog"), _t(spark, root, "pool_catalog"), pools, metadata_precedence(spark, root),
@@ -456,7 +495,8 @@ def resolve_pool_token(spark, root, programs: Programs = MAINNET):
     return out.drop("json")
 
 
-def resolve_lookup_stream(spark, root, programs: Programs = MAINNET, with_record: bool = False):
+def resolve_lookup_stream(spark, root, programs: Programs | None = None, with_record: bool = False):
+    programs = Programs.of(spark, programs)
     curves = resolve_curve_token(spark, root, programs)
     pools_dec = acc.pool_snapshots(_latest(spark, root), programs)
     pools = rs.resolve_pool_tokens(
@@ -469,11 +509,13 @@ def resolve_lookup_stream(spark, root, programs: Programs = MAINNET, with_record
     return out.select("req_offset", "channel", "identifier", "status", "mint", "platform", "reply")
 
 
-def token_key_fanout(spark, root, programs: Programs = MAINNET):
+def token_key_fanout(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return rs.key_fanout(resolve_lookup_stream(spark, root, programs, with_record=True))
 
 
-def expire_token_keys(spark, root, programs: Programs = MAINNET, at=None):
+def expire_token_keys(spark, root, programs: Programs | None = None, at=None):
+    programs = Programs.of(spark, programs)
     resolved = resolve_lookup_stream(spark, root, programs, with_record=True)
     if at is None:
         at_col = _t(spark, root, "lookup_requests").agg(F.max("received_ts")).scalar()
@@ -483,5 +525,6 @@ def expire_token_keys(spark, root, programs: Programs = MAINNET, at=None):
     return alive.where(F.col("expires_at") > at_col).select("namespace", "key", "mint", "expires_at")
 
 
-def fulfil_requests(spark, root, programs: Programs = MAINNET):
+def fulfil_requests(spark, root, programs: Programs | None = None):
+    programs = Programs.of(spark, programs)
     return rs.fulfil_rows(resolve_lookup_stream(spark, root, programs, with_record=True))
