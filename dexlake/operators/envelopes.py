@@ -119,28 +119,33 @@ def _record(event_type: str) -> tuple[Column, Column]:
     return rec, complete
 
 
-def parse_messages(msgs: DataFrame) -> DataFrame:
+def parse_messages(msgs: DataFrame, event_types: list[str] | None = None) -> DataFrame:
     """All message columns plus ``event_type``, ``reason``, ``key`` and one typed record column per event type.
 
-    A record column is filled only on rows of its event type; ``reason`` is null
-    exactly for valid messages.
+    ``reason`` is null exactly for valid messages.  Each record column is a
+    plain struct of typed fields (fields of another event type read as null),
+    so reading a field never re-evaluates the whole record.  ``event_types``
+    limits the records built; the caller must then have kept only topics that
+    carry those types.
     """
-    df = msgs.withColumn("_v", F.expr("try_parse_json(value)"))
+    types = [et for et in RECORD_COLUMN if event_types is None or et in event_types]
+    # The body is parsed inside a one-element generator: the optimizer pushes
+    # filters below projections by substituting their expressions, which would
+    # re-parse the body once per field tested, but never below a generator
+    # whose output the filter reads, so each body is parsed exactly once.
+    df = msgs.select("*", F.explode(F.array(F.expr("try_parse_json(value)"))).alias("_v"))
     is_object = F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull()
     event_type = F.expr("try_variant_get(_v, '$.event_type', 'string')")
     known = F.col("topic").isin(*TOPIC_EVENT_TYPES)
-    expected = F.create_map(*[x for t, types in TOPIC_EVENT_TYPES.items() for x in (F.lit(t), F.array(*map(F.lit, types)))])
-    type_ok = F.coalesce(F.array_contains(expected[F.col("topic")], event_type), F.lit(False))
+    expected = F.create_map(*[x for t, ets in TOPIC_EVENT_TYPES.items() for x in (F.lit(t), F.array(*map(F.lit, ets)))])
+    type_ok = F.coalesce(F.array_contains(expected[F.col("topic")], F.col("event_type")), F.lit(False))
     df = df.withColumn("event_type", event_type).withColumn("_obj", is_object)
+    df = df.withColumns({RECORD_COLUMN[et]: _record(et)[0] for et in types}).drop("_v")
 
     complete = None
-    records = {}
-    for et, col in RECORD_COLUMN.items():
-        rec, _ = _record(et)
-        records[col] = F.when(F.col("event_type") == et, rec)
-    df = df.withColumns(records)
-    for et, col in RECORD_COLUMN.items():
-        path, fields, optional = EVENT_RECORDS[et]
+    for et in types:
+        col = RECORD_COLUMN[et]
+        _path, fields, optional = EVENT_RECORDS[et]
         ok = F.lit(True)
         for n, _t in fields:
             if n not in optional:
@@ -156,11 +161,20 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
     df = df.withColumn("reason", reason)
 
     def key_of(field: str) -> Column:
-        vals = [F.col(c)[field] for et, c in RECORD_COLUMN.items() if any(n == field for n, _ in EVENT_RECORDS[et][1])]
-        return F.coalesce(*vals)
+        vals = [
+            F.when(F.col("event_type") == et, F.col(RECORD_COLUMN[et])[field])
+            for et in types
+            if any(n == field for n, _ in EVENT_RECORDS[et][1])
+        ]
+        return F.coalesce(*vals) if vals else F.lit(None).cast("string")
 
     key = F.when(F.col("reason").isNull(), F.coalesce(key_of("mint"), key_of("bonding_curve"), key_of("pool")))
-    return df.withColumn("key", key).drop("_v", "_obj")
+    return df.withColumn("key", key).drop("_obj")
+
+
+def topics_of(event_type: str) -> list[str]:
+    """Topics that may carry ``event_type``."""
+    return [t for t, ets in TOPIC_EVENT_TYPES.items() if event_type in ets]
 
 
 def envelope_report(parsed: DataFrame) -> DataFrame:
@@ -179,14 +193,22 @@ def typed_events(parsed: DataFrame) -> dict[str, DataFrame]:
     valid = parsed.where(F.col("reason").isNull())
     out = {}
     for et, col in RECORD_COLUMN.items():
-        out[et] = valid.where(F.col("event_type") == et).select(
-            "msg_id", "topic", "partition", "offset", "ingest_ts", f"{col}.*"
-        )
+        if col in parsed.columns:
+            out[et] = valid.where(F.col("event_type") == et).select(
+                "msg_id", "topic", "partition", "offset", "ingest_ts", f"{col}.*"
+            )
     return out
 
 
+def events_of(msgs: DataFrame, event_type: str) -> DataFrame:
+    """Valid events of one type from the topics that carry it, parsing only that record."""
+    topics = topics_of(event_type)
+    parsed = parse_messages(msgs.where(F.col("topic").isin(*topics)), [t for tp in topics for t in TOPIC_EVENT_TYPES[tp]])
+    return typed_events(parsed)[event_type]
+
+
 def trade_events(msgs: DataFrame) -> DataFrame:
     """Valid curve-trade events of the trade topic: message id, arrival time and the 33 record fields."""
-    parsed = parse_messages(msgs.where(F.col("topic") == "pf_trade_event"))
+    parsed = parse_messages(msgs.where(F.col("topic") == "pf_trade_event"), ["PF_CH_TRADE_OCCURRED"])
     valid = parsed.where(F.col("reason").isNull() & (F.col("event_type") == "PF_CH_TRADE_OCCURRED"))
     return valid.select("msg_id", "partition", "offset", "ingest_ts", "trade.*")

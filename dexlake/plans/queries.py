@@ -424,7 +424,7 @@ def approx_unique_traders(spark, root):
 
 
 def _typed(spark, root, event_type):
-    return env.typed_events(env.parse_messages(_t(spark, root, "bus_messages")))[event_type]
+    return env.events_of(_t(spark, root, "bus_messages"), event_type)
 
 
 def creation_feed(spark, root):
