@@ -528,3 +528,29 @@ def expire_token_keys(spark, root, programs: Programs | None = None, at=None):
 def fulfil_requests(spark, root, programs: Programs | None = None):
     programs = Programs.of(spark, programs)
     return rs.fulfil_rows(resolve_lookup_stream(spark, root, programs, with_record=True))
+
+
+# =========================================================================== streams
+
+
+def process_trade_stream(spark, root):
+    """Trade fact rows the trade-topic processor appends, one per valid message, redeliveries included.
+
+    This is the batch form of :func:`dexlake.streaming.trades.start_trade_stream`,
+    which writes the same rows plus the four state tables from a checkpointed stream.
+    """
+    from dexlake.streaming.trades import trade_fact
+
+    return trade_fact(_trade_events(spark, root))
+
+
+def price_feed_by_mint(spark, root):
+    """Price updates pushed to each price subscription: accepted trades of the requested mint after the request.
+
+    A well-formed lookup request whose trimmed identifier is a traded mint
+    subscribes its reply channel to that mint; every first-arrival trade event
+    of the mint that arrives at or after the request becomes one feed row.
+    """
+    from dexlake.streaming.feeds import price_feed
+
+    return price_feed(_t(spark, root, "lookup_requests"), _trade_events(spark, root))
