@@ -75,9 +75,12 @@ def process_batch(spark: SparkSession, parsed: DataFrame, batch_id: int, out: st
             spark, f"{out}/progress_cache", progress_cache(priced),
             lambda a, b: st.merge_last_wins(a, b, "mint"), batch_id,
         )
+        empty_cache = prices.limit(0).select(
+            *[F.col(c) if c in prices.columns else F.lit(None).cast("string").alias(c) for c in st.PRICE_CACHE_COLUMNS]
+        )
         sinks.merge_versioned(
             spark, f"{out}/price_cache", prices, st.merge_price_cache, batch_id,
-            initial=None if cached_prices is None else cached_prices.select(*st.PRICE_CACHE_COLUMNS),
+            initial=empty_cache if cached_prices is None else cached_prices.select(*st.PRICE_CACHE_COLUMNS),
         )
     finally:
         parsed.unpersist()

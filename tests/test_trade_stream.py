@@ -55,3 +55,22 @@ def test_stream_in_batches_equals_batch_jobs(spark, sf001, scratch_dir):
     )
     again.awaitTermination(600)
     assert tables["trades"].count() == read_outputs(spark, out)["trades"].count()
+
+
+def test_candle_stream_equals_batch_candles(spark, sf001, scratch_dir):
+    from dexlake.operators import envelopes as env
+    from dexlake.streaming.candles import is_late, read_candles, start_candle_stream
+
+    source = os.path.join(scratch_dir, "source")
+    out = os.path.join(scratch_dir, "candles")
+    _split_messages(spark, sf001, source, 3)
+    q = start_candle_stream(
+        spark, os.path.join(source, "*"), out, checkpoint=os.path.join(scratch_dir, "ckpt"), files_per_trigger=1
+    )
+    q.awaitTermination(600)
+    assert q.exception() is None
+    candles, late = read_candles(spark, out)
+    want = jobs.streaming_trade_candles(spark, sf001)
+    assert spark_rows(candles.select(*want.columns)) == spark_rows(want)
+    events = env.trade_events(read_table(spark, sf001, "bus_messages"))
+    assert late.count() == events.where(is_late(30)).count()
