@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns exactly its rows."""
+"""Every job that has an independent DuckDB statement returns exactly its rows."""
 
 from __future__ import annotations
 
