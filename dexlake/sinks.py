@@ -37,11 +37,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_trades(trades: DataFrame, path: str, mode: str = "append") -> None:
-    """Trade fact files partitioned by year-month of ``ts``, rows sorted by mint, curve and time in each file."""
+    """Trade fact files partitioned by year-month of ``ts``, rows sorted by mint, curve and time in each file.
+
+    Each task sorts its own rows by (month, mint, curve, time) and writes one
+    file per month it holds; no shuffle is added, so a month is never funnelled
+    through one task and a hot mint never lands whole on one writer.
+    """
     (
         trades.withColumn("yyyymm", yyyymm(F.col("ts")))
-        .repartition("yyyymm", "mint")
-        .sortWithinPartitions("mint", "bonding_curve", "ts")
+        .sortWithinPartitions("yyyymm", "mint", "bonding_curve", "ts")
         .write.mode(mode)
         .partitionBy("yyyymm")
         .parquet(path)
@@ -58,13 +62,16 @@ def new_rows(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataF
 def append_new_trades(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
     """Append trades whose signature the table lacks; returns the appended rows (read back, so stable).
 
-    Running it again with the same input appends nothing.  The rows to append
-    are first written to a staging folder beside the table, so the anti join is
-    evaluated once and the report reads what was written.
+    Running it again with the same input appends nothing.  The candidate rows
+    are landed in a staging folder beside the table first, so the anti join
+    runs over a plain scan (the decode plan is evaluated once and never
+    rewritten around the join), and the report reads what was written.
     """
-    staged = f"{path.rstrip('/')}_staging/{_stamp(spark)}"
-    new_rows(spark, trades, path, "signature").write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
+    staging = f"{path.rstrip('/')}_staging/{_stamp(spark)}"
+    trades.write.mode("overwrite").parquet(f"{staging}/candidates")
+    fresh = new_rows(spark, spark.read.parquet(f"{staging}/candidates"), path, "signature")
+    fresh.write.mode("overwrite").parquet(f"{staging}/new")
+    appended = spark.read.parquet(f"{staging}/new")
     write_trades(appended, path)
     return appended
 
