@@ -49,13 +49,15 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
     firsts = tx.earliest_per(narrow, "signature_raw").select(
         b58_key("signature_raw", 64).alias("signature"), "platform", "event_class", "received_ts"
     )
-    trades = tx.canonical_trades(raw, programs)
+    # Complete trades are picked by a conditional value rather than a filter, so
+    # no predicate over the 33 decoded fields is pushed into the other branches.
+    trades = tx.canonical_trades_with_reason(raw, programs)
     created = tx.token_creations(raw, programs)
     migrated = tx.token_migrations(raw, programs)
     swaps = tx.swap_trades(raw, programs)
     values = (
         trades.select("signature", F.lit("PumpFun").alias("platform"), F.lit("trade").alias("event_class"),
-                      envelope("PF_CH_TRADE_OCCURRED", "PfChTradeOccurred", F.struct(*tx.TRADE_COLUMNS)).alias("value"))
+                      F.when(F.col("reason").isNull(), envelope("PF_CH_TRADE_OCCURRED", "PfChTradeOccurred", F.struct(*tx.TRADE_COLUMNS))).alias("value"))
         .unionByName(created.select("signature", F.lit("PumpFun").alias("platform"), F.lit("create").alias("event_class"),
                                     envelope("PF_TOKEN_CREATED", "PfTokenCreated", F.struct(
                                         "mint", "bonding_curve", "name", "symbol", "uri", "creator", "decimals",
@@ -68,7 +70,11 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
                                   envelope("PS_TRADE_OCCURRED", "PsTradeOccurred", F.struct(
                                       "signature", "pool", "mint", "user", "is_buy", "sol_amount", "token_amount", "ts")).alias("value")))
     )
-    j = firsts.join(values, ["signature", "platform", "event_class"], "left")
+    # Each signature has one platform and class, so its value (if it decodes) comes
+    # from exactly one branch; joining on the signature alone keeps the literal
+    # branch columns out of the join, where constraint inference would otherwise
+    # push them into every decode plan.
+    j = firsts.join(values.select("signature", "value"), "signature", "left")
     return j.select(
         "signature",
         _route(F.col("platform"), F.col("event_class"), 2).alias("topic"),
