@@ -9,13 +9,13 @@ documents among the labelled ones, so it follows the languages of the corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlake.llm import labelled, tables
@@ -95,7 +95,8 @@ def learn_lexicon(docs: DataFrame) -> set[str]:
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label"), strict=True):
                 own = sorted(terms(text.as_py()))
-                yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([label.as_py()] * len(own), pa.float64())], ["term", "label"])
+                marks = pa.array([label.as_py()] * len(own), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), marks], ["term", "label"])
 
     docs = docs.dropDuplicates(["text"]).select("text", "label")
     n, toxic = docs.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
@@ -107,53 +108,50 @@ def learn_lexicon(docs: DataFrame) -> set[str]:
     return set(INSULTS) | {r["term"] for r in chosen.orderBy(odds.desc(), "term").limit(LEXICON_SIZE).collect()}
 
 
-def with_features(docs: DataFrame, lexicon: set[str]) -> DataFrame:
-    """``docs`` with the array ``features`` in place of ``text``."""
-    rest = [c for c in docs.columns if c != "text"]
+def dense(text: str, lexicon: set[str]) -> Column:
+    """The features of a text column as a vector."""
+    return array_to_vector(F.udf(lambda t: features(t, lexicon), "array<double>", useArrow=True)(text))
 
-    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [features(t.as_py(), lexicon) for t in batch.column("text")]
-            columns = [*(batch.column(c) for c in rest), pa.array(rows, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, [*rest, "features"])
-
-    kinds = dict(docs.dtypes)
-    schema = ", ".join([*(f"{c} {kinds[c]}" for c in rest), "features array<double>"])
-    return docs.mapInArrow(computed, schema)
 
+def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn from labelled documents; the result adds ``score`` to a table with ``text``.
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Probability that each document is toxic: ``doc_id``, ``score`` and ``predicted``.
-
-    ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (0 or 1).
-    The model learns from at most ``LABELLED_ROWS`` labelled documents outside
-    the held-out third.  Null and empty texts are scored as texts without words.
-    Where the labelled documents lack one of the two classes, the score is 1 for
-    a text with an insult and 0 for others.
+    ``labels`` has ``doc_id, toxic`` (0 or 1).  At most ``LABELLED_ROWS``
+    labelled documents outside the held-out third are used.  Where a step's
+    share of them lacks one of the two classes, the score is 1 for a text with
+    an insult and 0 for others.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     ids = labelled.sample(labels, "toxic", LABELLED_ROWS, FOLDS, TEST_FOLD)
     known = scratch.save(labelled.with_texts(ids, docs), "labelled")
     lexicon = learn_lexicon(known.where("part < 2"))
-    known = scratch.save(
-        with_features(known.where("part >= 2").repartition(4, "doc_id"), lexicon).withColumn(
-            "vector", array_to_vector("features")
-        ),
-        "features",
-    )
-    scored = with_features(tables.texts(docs), lexicon)
-    both = known.groupBy("part").agg(F.countDistinct("label").alias("n")).where("n = 2").count()
-    if both < 3:
-        score = (F.col("features")[0] > 0).cast("double")
-        return scored.select("doc_id", score.alias("score"), score.cast("int").alias("predicted"))
+    rest = known.where("part >= 2").repartition(4, "doc_id").select("part", "label", dense("text", lexicon).alias("vector"))
+    rest = scratch.save(rest, "features")
+    if rest.groupBy("part").agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 3:
+        insulting = F.udf(lambda t: float(features(t, lexicon)[0] > 0), "double", useArrow=True)
+        return lambda rows: rows.withColumn("score", insulting("text"))
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
-    model = trees.fit(known.where("part < 4"))
+    model = trees.fit(rest.where("part < 4"))
 
     def raw(rows: DataFrame) -> DataFrame:
         return model.transform(rows).withColumn("raw", vector_to_array("probability")[1])
 
-    curve = labelled.Isotonic(raw(known.where("part = 4")).select("raw", "label"))
-    scored = raw(scored.withColumn("vector", array_to_vector("features"))).select("doc_id", curve.column("raw").alias("score"))
+    curve = labelled.Isotonic(raw(rest.where("part = 4")).select("raw", "label"))
+
+    def score(rows: DataFrame) -> DataFrame:
+        added = raw(rows.select(F.struct("*").alias("row"), dense("text", lexicon).alias("vector")))
+        return added.select("row.*", curve.column("raw").alias("score"))
+
+    return score
+
+
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Probability that each document is toxic: ``doc_id``, ``score`` and ``predicted``.
+
+    Null and empty texts are scored as texts without words; repeated rows stay
+    rows; columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    scored = fit(docs, labels)(tables.texts(docs)).select("doc_id", "score")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
