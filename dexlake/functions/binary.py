@@ -106,7 +106,7 @@ _B64_CHARS = "A-Za-z0-9+/"
 # have zero low bits in its second character, a final "xxx=" group in its third.
 STRICT_BASE64 = (
     rf"^(?:[{_B64_CHARS}]{{4}})*"
-    rf"(?:[{_B64_CHARS}][AQgw]==|[{_B64_CHARS}]{{2}}[AEIMQUYcgkosw048]=)?$"
+    rf"(?:[{_B64_CHARS}][AQgw]==|[{_B64_CHARS}]{{2}}[AEIMQUYcgkosw048]=)?\z"
 )
 
 

@@ -18,10 +18,27 @@ def parse_u64(text: Column) -> Column:
     digits = F.regexp_replace(text, r"^\+", "")
     stripped = F.regexp_replace(digits, r"^0+", "")
     value = F.when(stripped == "", F.lit(0).cast(U64)).otherwise(stripped.try_cast(U64))
-    ok = text.rlike(r"^\+?[0-9]+$") & (F.length(stripped) <= 20)
+    ok = text.rlike(r"^\+?[0-9]+\z") & (F.length(stripped) <= 20)
     return F.when(ok & (value <= F.lit(str(U64_MAX)).cast(U64)), value)
 
 
+def strict_json(text: str) -> Column:
+    """The JSON value of a text column, null if the text has anything after it.
+
+    Spark's parser stops behind the first value.  Here the value stands inside
+    an object with a field after it, which is reached only if nothing is left over.
+    """
+    inside = f"""concat('{{"value":', {text}, ',"ends_here":true}}')"""
+    parsed = F.expr(f"try_variant_get(try_parse_json({inside}), '$', 'struct<value:variant,ends_here:boolean>')")
+    return F.when(parsed["ends_here"], parsed["value"])
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character, whatever stands next to it."""
+    plain = F.replace(text, F.lit("\u0130"), F.lit("i"))
+    return F.array_join(F.transform(F.split(plain, ""), F.lower), "")
+
+
 def first_match(lines: Column, mapper) -> Column:
     """First non-null value of ``mapper(line)`` over an array of lines, in order."""
     return F.get(F.filter(F.transform(lines, mapper), lambda v: v.isNotNull()), 0)
@@ -41,8 +58,8 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
-_ALNUM = r"^[A-Za-z0-9]*$"
-_BASE58 = "^[" + BASE58_ALPHABET + "]*$"
+_ALNUM = r"^[A-Za-z0-9]*\z"
+_BASE58 = "^[" + BASE58_ALPHABET + r"]*\z"
 
 
 def identifier_classes(identifier: Column) -> Column:

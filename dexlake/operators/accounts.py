@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dexlake.functions.binary import U64, b58, byte_hex, bytes_at, u64_hex
+from dexlake.functions.text import strict_json
 from dexlake.programs import Programs
 
 SNAPSHOT_KEY = ["pubkey", "write_version"]
@@ -215,11 +216,11 @@ def _is_object(v: Column) -> Column:
 
 def parse_subscriptions(msgs: DataFrame) -> DataFrame:
     """Each subscription message with its map; ``valid`` when tracked_accounts maps strings to strings."""
-    v = F.expr("try_parse_json(value)")
-    as_variants = F.expr("try_variant_get(try_parse_json(value), '$.tracked_accounts', 'map<string,variant>')")
+    msgs = msgs.withColumn("_v", strict_json("value"))
+    as_variants = F.expr("try_variant_get(_v, '$.tracked_accounts', 'map<string,variant>')")
     strings = F.forall(F.map_values(as_variants), lambda x: F.schema_of_variant(x) == "STRING")
-    tracked = F.expr("try_variant_get(try_parse_json(value), '$.tracked_accounts', 'map<string,string>')")
-    valid = _is_object(v) & as_variants.isNotNull() & F.coalesce(strings, F.lit(False))
+    tracked = F.expr("try_variant_get(_v, '$.tracked_accounts', 'map<string,string>')")
+    valid = _is_object(F.col("_v")) & as_variants.isNotNull() & F.coalesce(strings, F.lit(False))
     return msgs.select("sub_offset", "value", "ingest_ts", tracked.alias("tracked"), valid.alias("valid"))
 
 
@@ -233,10 +234,9 @@ def current_tracked_set(msgs: DataFrame) -> DataFrame:
 def tracked_snapshots(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
     """Snapshots of tracked accounts tagged with their subscription platform.
 
-    The tracked set is one subscription map, bounded by what a node subscription
-    accepts, so it is broadcast; snapshots are never shuffled.
+    Spark broadcasts the tracked set where its size allows.
     """
-    t = F.broadcast(tracked.select(F.col("address").alias("pubkey"), "platform"))
+    t = tracked.select(F.col("address").alias("pubkey"), "platform")
     out = snapshots.join(t, "pubkey").select(
         "pubkey", "write_version", "platform", "owner", F.col("slot").cast(U64).alias("slot")
     )
@@ -250,7 +250,7 @@ def clean_onchain_metadata(meta: DataFrame) -> DataFrame:
     """Strip trailing NUL padding from name, symbol and uri."""
 
     def strip(c: str) -> Column:
-        return F.regexp_replace(F.col(c), "\u0000+$", "").alias(c)
+        return F.regexp_replace(F.col(c), r"\x00+\z", "").alias(c)
 
     return meta.select("mint", "standard", strip("name"), strip("symbol"), strip("uri"))
 
@@ -264,7 +264,7 @@ def parse_metadata_docs(docs: DataFrame) -> DataFrame:
     Usable: HTTP 200 and a body that is a JSON object.  Bodies are parsed once
     into a VARIANT, so the type of each field is checked without re-parsing.
     """
-    parsed = docs.where(F.col("http_status") == 200).withColumn("_v", F.expr("try_parse_json(body)"))
+    parsed = docs.where(F.col("http_status") == 200).withColumn("_v", strict_json("body"))
     usable = parsed.where(_is_object(F.col("_v")))
     latest = usable.groupBy("uri").agg(F.max_by(F.struct("fetched_at", "body"), F.col("fetched_at")).alias("_d"))
     df = latest.withColumn("_v", F.expr("parse_json(_d.body)"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexlake.functions.binary import U64, U64_MAX
+from dexlake.functions.text import strict_json
 
 # Event types each topic may carry.
 TOPIC_EVENT_TYPES = {
@@ -133,7 +134,7 @@ def parse_messages(msgs: DataFrame, event_types: list[str] | None = None) -> Dat
     # filters below projections by substituting their expressions, which would
     # re-parse the body once per field tested, but never below a generator
     # whose output the filter reads, so each body is parsed exactly once.
-    df = msgs.select("*", F.explode(F.array(F.expr("try_parse_json(value)"))).alias("_v"))
+    df = msgs.select("*", F.explode(F.array(strict_json("value"))).alias("_v"))
     is_object = F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull()
     event_type = F.expr("try_variant_get(_v, '$.event_type', 'string')")
     known = F.col("topic").isin(*TOPIC_EVENT_TYPES)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dexlake.functions.text import identifier_classes, trim_space
+from dexlake.functions.text import identifier_classes, simple_lower, strict_json, trim_space
 from dexlake.operators.accounts import DOC_FIELDS
 from dexlake.operators.pricing import integer_price, pool_price
 
@@ -138,8 +138,8 @@ def resolve_pool_tokens(
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Lookup requests with ``well_formed`` (a JSON array of exactly two strings), identifier and channel."""
-    arr = F.expr("try_variant_get(try_parse_json(payload), '$', 'array<variant>')")
-    df = requests.withColumn("_a", arr)
+    df = requests.withColumn("_v", strict_json("payload"))
+    df = df.withColumn("_a", F.expr("try_variant_get(_v, '$', 'array<variant>')"))
     two_strings = (F.size("_a") == 2) & F.forall(F.col("_a"), lambda x: F.coalesce(F.schema_of_variant(x) == "STRING", F.lit(False)))
     first_is_string = F.coalesce(F.schema_of_variant(F.get(F.col("_a"), 0)) == "STRING", F.lit(False))
     first = F.expr("try_variant_get(_a[0], '$', 'string')")
@@ -194,11 +194,11 @@ def resolve_names(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     p = (
         parse_requests(requests)
         .where("well_formed")
-        .select("req_offset", F.lower(F.trim(F.col("raw_identifier"))).alias("q"))
+        .select("req_offset", simple_lower(F.trim(F.col("raw_identifier"))).alias("q"))
         .where(F.col("q") != "")
     )
-    sym = tokens.select("mint", F.lower(F.trim("symbol")).alias("q"))
-    name = tokens.select("mint", F.lower(F.trim("name")).alias("q"))
+    sym = tokens.select("mint", simple_lower(F.trim("symbol")).alias("q"))
+    name = tokens.select("mint", simple_lower(F.trim("name")).alias("q"))
     by_symbol = p.join(sym, "q").select("req_offset", "mint", F.lit("symbol").alias("matched_on"))
     has_symbol = by_symbol.select("req_offset").distinct()
     by_name = p.join(has_symbol, "req_offset", "left_anti").join(name, "q").select(

@@ -70,11 +70,9 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
                                   envelope("PS_TRADE_OCCURRED", "PsTradeOccurred", F.struct(
                                       "signature", "pool", "mint", "user", "is_buy", "sol_amount", "token_amount", "ts")).alias("value")))
     )
-    # Each signature has one platform and class, so its value (if it decodes) comes
-    # from exactly one branch; joining on the signature alone keeps the literal
-    # branch columns out of the join, where constraint inference would otherwise
-    # push them into every decode plan.
-    j = firsts.join(values.select("signature", "value"), "signature", "left")
+    # A creation with an initial buy decodes as a creation and as a trade; the
+    # class of the transaction says which of the two is published.
+    j = firsts.join(values, ["signature", "platform", "event_class"], "left")
     return j.select(
         "signature",
         _route(F.col("platform"), F.col("event_class"), 2).alias("topic"),
@@ -87,7 +85,7 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
 
 def price_updates(snapshots: DataFrame, tracked: DataFrame, programs: Programs) -> DataFrame:
     """Price-update events for snapshots of tracked curve, pool and launchlab accounts."""
-    t = F.broadcast(tracked.select(F.col("address").alias("pubkey")).distinct())
+    t = tracked.select(F.col("address").alias("pubkey")).distinct()
     s = snapshots.join(t, "pubkey", "left_semi")
     curves = acc.curve_snapshots(s, programs).select(
         "pubkey", "write_version", F.lit("PumpFun").alias("platform"), F.lit("PF_PRICE_UPDATED").alias("event_type"),

@@ -349,23 +349,43 @@ def encode_trade_keys(decoded: DataFrame) -> DataFrame:
                                                    "creator", "fee_recipient", "ts"}],
         F.col("received_ts").alias("ts"),
         "signature_raw",
+        "reason",
     )
 
 
-def first_null_field(order: list[str] = TRADE_FIELD_ORDER) -> Column:
-    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in order])
+# Trade fields that are text of a raw key: the raw column and its length in bytes, if fixed.
+RAW_KEYS = {
+    "signature": ("signature_raw", 64), "blockhash": ("blockhash_raw", 32), "signer": ("signer_raw", None),
+    "fee_payer": ("signer_raw", None), "user": ("bonding_curve", None), "creator": ("creator_raw", 32),
+    "fee_recipient": ("fee_recipient_raw", 32),
+}
+
+
+def first_missing_field() -> Column:
+    """The first trade field, in extractor order, that a decoded candidate lacks; null for a complete one.
+
+    It reads the raw columns, so a later filter on it is a filter on one column.
+    """
+
+    def missing(field: str) -> Column:
+        raw, size = RAW_KEYS.get(field, (field, None))
+        absent = F.col(raw).isNull()
+        return absent | (F.length(raw) != size) if size else absent
+
+    return F.coalesce(*[F.when(missing(c), F.lit(c)) for c in TRADE_FIELD_ORDER])
 
 
 def canonical_trades_with_reason(raw: DataFrame, programs: Programs) -> DataFrame:
-    """One row per distinct curve-trade signature (earliest arrival) with all 33 fields and ``reason``.
+    """One row per distinct curve-trade signature with all 33 fields and ``reason``.
 
+    The earliest complete copy counts; without one, the earliest copy.
     ``reason`` is null for a complete trade, else the first missing field in
     extractor order.  Deduplication runs on the raw signature bytes before any
     text encoding, and only narrow decoded columns cross the shuffle.
     """
     decoded = decode_curve_trades(curve_trade_candidates(raw, programs))
-    firsts = earliest_per(decoded, "signature_raw")
-    return encode_trade_keys(firsts).withColumn("reason", first_null_field())
+    decoded = decoded.withColumn("reason", first_missing_field()).withColumn("incomplete", F.col("reason").isNotNull())
+    return encode_trade_keys(earliest_per(decoded, "signature_raw", ["incomplete", *ARRIVAL_ORDER]))
 
 
 def canonical_trades(raw: DataFrame, programs: Programs) -> DataFrame:
@@ -417,7 +437,7 @@ def _borsh_string(data: Column, offset: Column) -> tuple[Column, Column]:
     """(text, next offset) of a u32-length-prefixed UTF-8 string at a per-row offset."""
     n = u_le_dyn(data, offset, 4).cast("bigint")
     raw = bytes_at_dyn(data, offset + 4, n)
-    return raw.cast("string"), F.when(raw.isNotNull(), offset + 4 + n)
+    return F.try_validate_utf8(raw.cast("string")), F.when(raw.isNotNull(), offset + 4 + n)
 
 
 def _ts_or_null(seconds: Column) -> Column:
