@@ -71,8 +71,8 @@ def route(supply: dict[tuple, int], quota: dict[str | None, float]) -> dict[tupl
         for start, words in supply.items():
             while words > 1e-6:
                 came: dict = {start: None}
-                queue, end = deque([start]), None
-                while queue and end is None:
+                queue, end = deque([start]), start
+                while queue and end is start:
                     p = queue.popleft()
                     for s in p:
                         if ("to", s) in came:
@@ -85,10 +85,10 @@ def route(supply: dict[tuple, int], quota: dict[str | None, float]) -> dict[tupl
                             if q not in came and given[q][s] > 1e-6:
                                 came[q] = s
                                 queue.append(q)
-                if end is None:
+                if end is start:
                     break
                 path, s = [], end
-                while s is not None or not path:
+                while True:
                     p = came["to", s]
                     path.append((p, s))
                     if p == start:

@@ -38,6 +38,10 @@ STATE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, STATES)
 
 # Shortest string that is scored, and the log-likelihood ratio that makes it a secret.
 SHORTEST, LOG_RATIO = 20, 15.0
+# Observations that don't count, so that a rare string doesn't vouch for itself.
+DISCOUNT = 2
+# Weight of single characters in a transition's probability, in observations.
+PRIOR = 100.0
 
 
 def formatted(text: str) -> list[Span]:
@@ -75,8 +79,10 @@ def learn_ratios(docs: DataFrame) -> np.ndarray:
     counted = tables.texts(docs).mapInArrow(_transitions, "label bigint, step bigint, n bigint")
     counts = np.zeros((2, STATES * STATES))
     for label, step, n in counted.groupBy("label", "step").agg(F.sum("n")).collect():
-        counts[label, step] = max(0, n)
-    chains = counts.reshape(2, STATES, STATES)[:, :, 1:] + 0.5
+        counts[label, step] = max(0, n - DISCOUNT)
+    chains = counts.reshape(2, STATES, STATES)[:, :, 1:]
+    single = chains.sum(axis=1, keepdims=True) + 0.5  # stands in for pairs that are rarely seen
+    chains = chains + PRIOR * single / single.sum(axis=2, keepdims=True)
     chains = np.log(chains / chains.sum(axis=2, keepdims=True))
     return np.hstack([np.zeros((STATES, 1)), chains[1] - chains[0]]).ravel()
 
