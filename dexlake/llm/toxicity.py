@@ -39,7 +39,9 @@ FOLDS, TEST_FOLD = 3, 1
 THRESHOLD = 0.7
 
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*.\-]{1,3}[^\W\d_]+)+")
+# Digits or marks between two letters, as in a disguised spelling.
+DISGUISE = re.compile(r"[^\W\d_][0-9@$!*.\-]{1,3}[^\W\d_]")
+CAPITALS = bytes(range(65, 91))
 LEET = str.maketrans("013457@$!", "oieastasi", "*.-")
 FEATURES = [
     "hits", "hits_per_word", "distinct_hits", "hits_near_address", "address_per_word", "capital_letters",
@@ -53,38 +55,49 @@ def terms(text: str | None) -> set[str]:
     return found | {w[:n] + "*" for n in (4, 5) for w in found if len(w) >= n}
 
 
-def features(text: str | None, lexicon: frozenset[str] | set[str]) -> list[float]:
-    """The dense features of one text, in the order of ``FEATURES``; null counts as empty."""
-    text = text or ""
-    raw = WORD.findall(text)
-    found = [w.lower() for w in raw]
-    n, chars = max(1, len(found)), max(1, len(text))
+class Lexicon(dict):
+    """Whether a word or its beginning is in the lexicon; remembers ``most`` words at most."""
+
+    def __init__(self, entries: set[str], most: int = 500_000):
+        super().__init__()
+        self.entries, self.most = entries, most
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = found = not self.entries.isdisjoint((word, word[:4] + "*", word[:5] + "*"))
+        return found
 
-    def toxic(w: str) -> bool:
-        return w in lexicon or w[:4] + "*" in lexicon or w[:5] + "*" in lexicon
+    def __reduce__(self) -> tuple:
+        return Lexicon, (self.entries, self.most)
 
-    known = {w: toxic(w) for w in set(found)}
-    hits = [i for i, w in enumerate(found) if known[w]]
+
+def features(text: str | None, lexicon: Lexicon) -> list[float]:
+    """The dense features of one text, in the order of ``FEATURES``; null counts as empty."""
+    text = text or ""
+    raw, found = WORD.findall(text), WORD.findall(text.lower())
+    n, data = max(1, len(found)), text.encode("utf-8", "surrogatepass")
+    hits = [i for i, w in enumerate(found) if lexicon[w]]
     near = sum(not SECOND_PERSON.isdisjoint(found[max(0, i - 4) : i + 5]) for i in hits)
-    disguised = DISGUISED.findall(text)
+    disguised = [w for w in text.split() if DISGUISE.search(w)] if DISGUISE.search(text) else []
     return [
         float(np.log1p(len(hits))),
         len(hits) / n,
         float(len({found[i] for i in hits})),
         float(near),
-        sum(w in SECOND_PERSON for w in found) / n,
-        sum(map(str.isupper, text)) / chars,
-        sum(w.isupper() and len(w) > 1 for w in raw) / n,
+        sum(map(SECOND_PERSON.__contains__, found)) / n,
+        (len(data) - len(data.translate(None, CAPITALS))) / max(1, len(data)),
+        (sum(map(str.isupper, raw)) - text.count(" I ")) / n,
         text.count("!") / n,
         text.count("?") / n,
         sum(map(text.count, "#$%&*@")) / n,
         len(disguised) / n,
-        float(sum(toxic(w.lower().translate(LEET)) for w in disguised)),
+        float(sum(lexicon[w.lower().translate(LEET).strip(",:;?")] for w in disguised)),
         float(np.log1p(len(found))),
     ]
 
 
-def learn_lexicon(docs: DataFrame) -> set[str]:
+def learn_lexicon(docs: DataFrame) -> Lexicon:
     """Insults plus terms that mark toxic documents; ``docs`` has ``text`` and ``label``.
 
     A term counts if at least four toxic documents and one in a hundred of them
@@ -105,10 +118,11 @@ def learn_lexicon(docs: DataFrame) -> set[str]:
     )
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (n - toxic + 1))
     chosen = counts.where(F.col("bad") >= max(4.0, toxic / 100)).where(odds >= float(np.log(12)))
-    return set(INSULTS) | {r["term"] for r in chosen.orderBy(odds.desc(), "term").limit(LEXICON_SIZE).collect()}
+    best = chosen.orderBy(odds.desc(), "term").limit(LEXICON_SIZE).collect()
+    return Lexicon({*INSULTS, *(r["term"] for r in best)})
 
 
-def dense(text: str, lexicon: set[str]) -> Column:
+def dense(text: str, lexicon: Lexicon) -> Column:
     """The features of a text column as a vector."""
     return array_to_vector(F.udf(lambda t: features(t, lexicon), "array<double>", useArrow=True)(text))
 
