@@ -6,8 +6,9 @@ anchor, chosen by its content alone, so equal strings have equal anchors:
 
 1. Anchors whose gram no other document has can't lie in a repeated string.
 2. The suffixes at the remaining anchors, each with some bytes before it, are
-   dealt out by their first bytes with sampled splitters and sorted in place.
-   Suffixes with equal grams are neighbours and never lie in two partitions.
+   dealt into ranges by the hash of their first bytes, with splitters from a
+   quantile sketch, and sorted in place.  Suffixes that begin alike are
+   neighbours and never lie in two ranges.
 3. Going through them by document, each string of ``LENGTH`` bytes around an
    anchor is looked up among those of smaller documents.
 """
@@ -30,6 +31,8 @@ LENGTH, GRAM = 50, 19
 # Grams in a string of LENGTH bytes; a power of two, which the sliding minimum needs.
 PLACES = LENGTH - GRAM + 1
 BEFORE = PLACES - 1
+# Ranges that the suffixes are dealt into.
+RANGES = 1000
 WIDTH = BEFORE + LENGTH
 
 
@@ -67,9 +70,9 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "gram"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor that other documents share: its first bytes, its gram and the bytes around it."""
-    names = ["lead", "gram", "doc_id", "row", "at", "size", "around"]
+def _suffixes(batches: Iterator[pa.RecordBatch], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each anchor that other documents share: its range, its gram and the bytes around it."""
+    names = ["part", "gram", "doc_id", "row", "at", "size", "around"]
     for batch in batches:
         for row, doc, text, shared in zip(*batch.columns, strict=True):
             data = text.as_py().encode("utf-8", "surrogatepass")
@@ -78,9 +81,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, grams = at[some], grams[some].view(np.int64)
             padded = bytes(BEFORE) + data + bytes(LENGTH)
             around = np.lib.stride_tricks.sliding_window_view(np.frombuffer(padded, np.uint8), WIDTH)[at]
-            lead = np.frombuffer(around[:, BEFORE : BEFORE + 8].tobytes(), ">i8").astype(np.int64)
+            part = np.searchsorted(splitters, grams, side="right")
             same = np.ones(len(at), np.int64)
-            numbers = map(pa.array, (lead, grams, same * doc.as_py(), same * row.as_py(), at, same * len(data)))
+            numbers = map(pa.array, (part, grams, same * doc.as_py(), same * row.as_py(), at, same * len(data)))
             fixed = pa.Array.from_buffers(pa.binary(WIDTH), len(at), [None, pa.py_buffer(around.tobytes())])
             yield pa.RecordBatch.from_arrays([*numbers, fixed.cast(pa.binary())], names)
 
@@ -160,15 +163,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("gram")
     shared = grams.select("doc_id", "gram", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
     shared = shared.where("low < high").groupBy("doc_id").agg(F.collect_set("gram").alias("shared"))
-    rows = scratch.save(
-        texts.join(scratch.save(shared, "shared"), "doc_id", "left").withColumn("row", F.monotonically_increasing_id()), "rows"
-    )
+    shared = scratch.save(shared, "shared")
+    rows = scratch.save(texts.join(shared, "doc_id", "left").withColumn("row", F.monotonically_increasing_id()), "rows")
+    cuts = F.percentile_approx("gram", [i / RANGES for i in range(1, RANGES)], 10 * RANGES)
+    splitters = np.array(shared.select(F.explode("shared").alias("gram")).agg(cuts).first()[0] or [], np.int64)
     some = rows.where("shared is not null")
     suffixes = some.select("row", "doc_id", "text", "shared").mapInArrow(
-        _suffixes, "lead bigint, gram bigint, doc_id bigint, row bigint, at bigint, size bigint, around binary"
+        lambda batches: _suffixes(batches, splitters), "part bigint, gram bigint, doc_id bigint, row bigint, at bigint, size bigint, around binary"
     )
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = suffixes.repartitionByRange(parts, "lead", "gram").sortWithinPartitions("lead", "gram", "doc_id")
+    in_order = suffixes.repartition("part").sortWithinPartitions("gram", "doc_id")
     found = in_order.mapInArrow(_repeated, "row bigint, at bigint, bits bigint")
     found = scratch.save(found.groupBy("row").agg(F.collect_list(F.struct("at", "bits")).alias("found")), "found")
     size = F.octet_length("text").cast("bigint").alias("n_bytes")
