@@ -127,12 +127,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the repeated strings of each text."""
+    """Remove the repeated strings of each text; a text without any stays whole."""
     for batch in batches:
         out = []
         for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
             data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-            at, bits = (found.values.field(i).to_numpy() for i in (0, 1))
+            at = bits = np.empty(0, np.int64)
+            if found.is_valid:
+                at, bits = (found.values.field(i).to_numpy() for i in (0, 1))
             which, back = np.nonzero(bits[:, None] >> np.arange(PLACES) & 1)
             depth = np.zeros(len(data) + 1, np.int64)
             starts = np.unique(at[which] - back)
@@ -175,11 +177,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = in_order.mapInArrow(_repeated, "row bigint, at bigint, bits bigint")
     found = scratch.save(found.groupBy("row").agg(F.collect_list(F.struct("at", "bits")).alias("found")), "found")
     size = F.octet_length("text").cast("bigint").alias("n_bytes")
-    cut = rows.join(found, "row").select("doc_id", size, "text", "found").mapInArrow(
+    cut = some.join(found, "row", "left").select("doc_id", size, "text", "found").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
     none = F.lit(0).cast("bigint")
-    whole = rows.join(found.select("row"), "row", "left_anti").select(
+    whole = rows.where("shared is null").select(
         "doc_id", size, none.alias("n_removed"), none.alias("n_spans"), F.col("text").cast("binary").alias("kept")
     )
     return cut.union(whole)
