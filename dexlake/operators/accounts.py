@@ -78,20 +78,27 @@ def launchlab_snapshots(snapshots: DataFrame, programs: Programs) -> DataFrame:
     return distinct_snapshots(out)
 
 
-def token_accounts(snapshots: DataFrame, programs: Programs) -> DataFrame:
-    """Token accounts: mint, holder and raw amount (owner a token program, >= 72 bytes, not a mint)."""
+def raw_token_accounts(snapshots: DataFrame, programs: Programs) -> DataFrame:
+    """Token accounts with mint and holder as raw keys (owner a token program, >= 72 bytes, not a mint)."""
     cond = F.col("owner").isin(*programs.token_programs) & (F.length("data") >= 72) & (F.length("data") != 82)
     df = _hex_len(snapshots.where(cond))
     h, n = _h()
-    out = df.select(
+    return df.select(
         "pubkey",
         "write_version",
-        b58(bytes_at(F.col("data"), 0, 32)).alias("mint"),
-        b58(bytes_at(F.col("data"), 32, 32)).alias("holder"),
+        bytes_at(F.col("data"), 0, 32).alias("mint_raw"),
+        bytes_at(F.col("data"), 32, 32).alias("holder_raw"),
         u64_hex(h, n, 64).alias("amount"),
         F.col("slot").cast(U64).alias("slot"),
     )
-    return distinct_snapshots(out)
+
+
+def token_accounts(snapshots: DataFrame, programs: Programs) -> DataFrame:
+    """Token accounts: mint, holder and raw amount, one row per snapshot."""
+    rows = distinct_snapshots(raw_token_accounts(snapshots, programs))
+    return rows.select(
+        "pubkey", "write_version", b58("mint_raw").alias("mint"), b58("holder_raw").alias("holder"), "amount", "slot"
+    )
 
 
 def latest_state(snapshots: DataFrame) -> DataFrame:
@@ -128,11 +135,11 @@ def mint_decimals(snapshots: DataFrame, tokens: DataFrame, programs: Programs) -
     )
 
 
-def account_kind(snapshots: DataFrame, programs: Programs) -> DataFrame:
-    """Layout of each snapshot by owner program and exact data length."""
+def layout_kind(programs: Programs) -> Column:
+    """Layout of a snapshot by owner program and exact data length."""
     n, owner = F.length("data"), F.col("owner")
     token = owner.isin(*programs.token_programs)
-    kind = (
+    return (
         F.when((owner == programs.curve) & n.isin(150, 151), F.lit("curve"))
         .when((owner == programs.swap) & (n == 301), F.lit("pool"))
         .when((owner == programs.launchlab) & (n == 429), F.lit("launchlab"))
@@ -140,7 +147,11 @@ def account_kind(snapshots: DataFrame, programs: Programs) -> DataFrame:
         .when(token & (n == 82), F.lit("mint"))
         .otherwise(F.lit("unknown"))
     )
-    return distinct_snapshots(snapshots.select("pubkey", "write_version", "owner", kind.alias("kind")))
+
+
+def account_kind(snapshots: DataFrame, programs: Programs) -> DataFrame:
+    """The layout of each snapshot."""
+    return distinct_snapshots(snapshots.select("pubkey", "write_version", "owner", layout_kind(programs).alias("kind")))
 
 
 def full_layouts(snapshots: DataFrame, programs: Programs) -> DataFrame:
@@ -152,8 +163,8 @@ def full_layouts(snapshots: DataFrame, programs: Programs) -> DataFrame:
     Launchlab: epoch, bump, status, two decimals, migrate type, ten u64, vesting,
     seven keys and a token-program flag (429 bytes).
     """
-    kinds = account_kind(snapshots, programs).select("pubkey", "write_version", "kind")
-    df = _hex_len(distinct_snapshots(snapshots).join(kinds, SNAPSHOT_KEY).where(F.col("kind").isin("curve", "pool", "launchlab")))
+    recognised = snapshots.withColumn("kind", layout_kind(programs)).where(F.col("kind").isin("curve", "pool", "launchlab"))
+    df = _hex_len(distinct_snapshots(recognised))
     h, n = _h()
     d = F.col("data")
     is_curve, is_pool, is_ll = (F.col("kind") == "curve"), (F.col("kind") == "pool"), (F.col("kind") == "launchlab")

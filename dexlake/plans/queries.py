@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dexlake import sinks
 from dexlake.functions.binary import U64
 from dexlake.operators import accounts as acc
 from dexlake.operators import analytics as an
+from dexlake.operators import catalogues
 from dexlake.operators import envelopes as env
+from dexlake.operators import markets as mk
 from dexlake.operators import pricing as pr
 from dexlake.operators import resolve as rs
 from dexlake.operators import routing as rt
@@ -554,3 +557,68 @@ def price_feed_by_mint(spark, root):
     from dexlake.streaming.feeds import price_feed
 
     return price_feed(_t(spark, root, "lookup_requests"), _trade_events(spark, root))
+
+
+def client_price_feed(spark, root):
+    """Price updates of each followed token, published once with the number of clients that follow it by then."""
+    from dexlake.streaming import feeds
+
+    return feeds.client_price_feed(*[_t(spark, root, t) for t in ("lookup_requests", "bus_messages", "token_catalog", "pool_catalog")])
+
+
+# =========================================================================== stored tables
+
+
+def ingest_trade_table(spark, root, programs: Programs | None = None, table: str | None = None):
+    """The stored trade table after the archive was ingested twice; the second time adds nothing.
+
+    ``table`` is the table's path, by default a new one in the shared folder.
+    """
+    programs = Programs.of(spark, programs)
+    table = table or sinks.new_table_path(spark, "trades")
+    for _ in range(2):
+        sinks.ingest_trades(spark, tx.canonical_trades_with_reason(_t(spark, root, "raw_tx"), programs), table)
+    return sinks.read_trades(spark, table)
+
+
+def _stored(spark, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def refresh_token_catalog(spark, root, programs: Programs | None = None, table: str | None = None):
+    """Write the token table with new tokens added and migrated ones marked to ``table``, a path not in use yet."""
+    fresh = catalogues.refreshed_tokens(
+        _t(spark, root, "token_catalog"), decode_token_created(spark, root, programs), decode_migrations(spark, root, programs)
+    )
+    return _stored(spark, fresh, table or sinks.new_table_path(spark, "tokens"))
+
+
+def refresh_pool_catalog(spark, root, programs: Programs | None = None, table: str | None = None):
+    """Write the pool table with the pools that migrations opened to ``table``, a path not in use yet."""
+    fresh = catalogues.refreshed_pools(_t(spark, root, "pool_catalog"), decode_migrations(spark, root, programs))
+    return _stored(spark, fresh, table or sinks.new_table_path(spark, "pools"))
+
+
+# =========================================================================== markets
+
+
+def trader_positions(spark, root, programs: Programs | None = None):
+    """What each trader bought and sold of each token."""
+    return mk.trader_positions(ingest_raw_trades(spark, root, programs), decode_swap_trades(spark, root, programs))
+
+
+def market_state_history(spark, root, programs: Programs | None = None):
+    """Periods of unchanged reserves of every bonding curve and swap pool."""
+    states = mk.market_states(_t(spark, root, "account_snapshots"), Programs.of(spark, programs))
+    return mk.state_periods(states).select("pubkey", "from_slot", "to_slot", "kind", *[f"reserve_{i}" for i in range(1, 5)])
+
+
+def token_holders(spark, root, programs: Programs | None = None):
+    """Holders of each token and how much of it the ten largest hold."""
+    return mk.token_holders(_t(spark, root, "account_snapshots"), Programs.of(spark, programs))
+
+
+def launch_cohorts(spark, root, programs: Programs | None = None):
+    """Tokens launched per day, how many migrated, and how fast."""
+    return mk.launch_cohorts(token_lifecycle(spark, root, programs))

@@ -9,12 +9,15 @@ Appends are idempotent on a key through an anti join with what is stored.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlake.operators.analytics import yyyymm
+from dexlake.operators.transactions import TRADE_COLUMNS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,6 +34,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A path that no table has yet, in the folder that driver and executors share."""
+    if not spark.conf.get("spark.checkpoint.dir", None):  # one machine: any local folder is shared by all of its tasks
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dexlake-tables-"))
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p)
@@ -56,7 +66,7 @@ def new_rows(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataF
     """Rows of ``rows`` whose ``key`` the table at ``path`` does not hold yet."""
     if not exists(spark, path):
         return rows
-    return rows.join(spark.read.parquet(path).select(key).distinct(), key, "left_anti")
+    return rows.join(spark.read.schema(rows.schema).parquet(path).select(key), key, "left_anti")
 
 
 def append_new_trades(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
@@ -76,6 +86,31 @@ def append_new_trades(spark: SparkSession, trades: DataFrame, path: str) -> Data
     return appended
 
 
+def ingest_trades(spark: SparkSession, decoded: DataFrame, path: str) -> None:
+    """Append decoded trades that the table lacks; keep the rejected ones in ``<path>_rejects``.
+
+    ``decoded`` holds one row per signature with a ``reason``, null for a
+    complete trade.  It is landed once and split from there.  A run that was
+    cut short can be repeated: both tables take only signatures they lack.
+    """
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    decoded.write.parquet(staging)
+    landed = spark.read.schema(decoded.schema).parquet(staging)
+    trades = landed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    write_trades(new_rows(spark, trades, path, "signature"), path)
+    rejects = f"{path.rstrip('/')}_rejects"
+    refused = landed.where(F.col("reason").isNotNull()).select("signature_raw", "signature", "reason", "ts")
+    write_quarantine(new_rows(spark, refused, rejects, "signature_raw"), rejects)
+    p, fs = _hadoop_path(spark, staging)
+    fs.delete(p, True)
+
+
+def read_trades(spark: SparkSession, path: str) -> DataFrame:
+    """The stored trade table: the 33 trade columns and ``yyyymm``, its partition."""
+    stored = spark.read.parquet(path)
+    return stored.select(*TRADE_COLUMNS, F.col("yyyymm").cast("int").alias("yyyymm"))
+
+
 def _stamp(spark: SparkSession) -> str:
     return spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
 
