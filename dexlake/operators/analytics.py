@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,32 +72,30 @@ def candles(events: DataFrame) -> DataFrame:
 
 
 def dedupe_within_horizon(events: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
-    """Keep an event unless an earlier kept event of its signature arrived at most ``horizon`` before it.
+    """Keep an event unless an earlier kept event of its signature arrived at most ``horizon_seconds`` before it.
 
-    Most signatures arrive once and are kept without further work; only
-    signatures with several deliveries walk their (few) copies in arrival order.
+    Which copy is kept depends on the copy kept before it, so each task walks
+    its signatures once in arrival order.  It holds one batch and the last
+    kept arrival, however often a signature is delivered.
     """
     horizon = horizon_seconds * 1_000_000
-    counts = events.groupBy("signature").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = events.join(counts, "signature")
-    single = tagged.where(F.col("_n") == 1).select("msg_id", "signature", "ingest_ts")
-    multi = tagged.where(F.col("_n") > 1).groupBy("signature").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("ingest_ts").alias("t"), "msg_id", "ingest_ts"))).alias("_xs")
-    )
-    init = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("kept"))
-
-    def step(acc: Column, x: Column) -> Column:
-        keep = acc["last"].isNull() | ((x["t"] - acc["last"]) > F.lit(horizon))
-        return F.struct(
-            F.when(keep, x["t"]).otherwise(acc["last"]).alias("last"),
-            F.when(keep, F.array_append(acc["kept"], x["msg_id"])).otherwise(acc["kept"]).alias("kept"),
-        )
-
-    kept_ids = multi.select("signature", "_xs", F.aggregate("_xs", init, step)["kept"].alias("_kept"))
-    kept = kept_ids.select("signature", F.explode(F.filter("_xs", lambda x: F.array_contains(F.col("_kept"), x["msg_id"]))).alias("_x")).select(
-        F.col("_x.msg_id").alias("msg_id"), "signature", F.col("_x.ingest_ts").alias("ingest_ts")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, last = None, 0
+        for batch in batches:
+            keep = []
+            for signature, at in zip(batch["signature"].to_pylist(), batch["at"].to_pylist()):
+                keep.append(signature != current or at - last > horizon)
+                if keep[-1]:
+                    current, last = signature, at
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["msg_id", "signature", "ingest_ts"])
+
+    ordered = (
+        events.select("msg_id", "signature", "ingest_ts", F.unix_micros("ingest_ts").alias("at"))
+        .repartition("signature")
+        .sortWithinPartitions("signature", "at", "msg_id")
     )
-    return single.unionByName(kept)
+    return ordered.mapInArrow(walk, ordered.drop("at").schema)
 
 
 def unique_traders(events: DataFrame, lg_k: int = 12) -> DataFrame:
