@@ -19,9 +19,9 @@ from dexlake.operators.pricing import integer_price, pool_price
 KEY_KINDS = ["mint", "bonding_curve", "pool", "pool_state"]
 KEY_TTL_SECONDS = 72000
 
+MARKET_FIELDS = ["mint", "platform", "bondingCurve", "pool", "poolState", "price", "decimal"]
 RESOLVED_FIELDS = [
-    "mint", "platform", "bondingCurve", "pool", "poolState", "price", "decimal", "name", "symbol", "uri",
-    "description", "twitter", "telegram", "website", "image",
+    *MARKET_FIELDS, "name", "symbol", "uri", "description", "twitter", "telegram", "website", "image",
 ]
 
 
@@ -96,41 +96,35 @@ def _with_metadata(df: DataFrame, meta: DataFrame, docs: DataFrame) -> DataFrame
     )
 
 
-def resolve_curve_tokens(
-    tokens: DataFrame, curves: DataFrame, addr: DataFrame, meta: DataFrame, docs: DataFrame
-) -> DataFrame:
-    """Resolved record of every token whose bonding curve's latest state decodes as a curve.
+def curve_markets(tokens: DataFrame, curves: DataFrame, addr: DataFrame) -> DataFrame:
+    """Addresses and price of every token whose bonding curve's latest state decodes as a curve.
 
     ``curves`` is the curve decoding of the latest account state (one row per curve).
     """
     t = tokens.where(F.col("bonding_curve").isNotNull()).select("mint", "bonding_curve", F.col("decimals").cast("int").alias("decimal"))
     c = curves.select(F.col("pubkey").alias("bonding_curve"), "virtual_sol_reserves", "virtual_token_reserves")
     a = addr.select("mint", F.col("pool"), F.col("pool_state").alias("poolState"))
-    df = t.join(c, "bonding_curve").join(a, "mint", "left")
-    df = df.withColumn("price", integer_price(F.col("virtual_sol_reserves"), F.col("virtual_token_reserves"), F.col("decimal")))
-    df = _with_metadata(df, meta, docs)
-    out = df.select(
+    price = integer_price(F.col("virtual_sol_reserves"), F.col("virtual_token_reserves"), F.col("decimal"))
+    return t.join(c, "bonding_curve").join(a, "mint", "left").select(
         "mint", F.lit("PumpFun").alias("platform"), F.col("bonding_curve").alias("bondingCurve"), "pool", "poolState",
-        "price", "decimal", "name", "symbol", "uri", "description", "twitter", "telegram", "website", "image",
+        price.alias("price"), "decimal",
     )
-    return out.withColumn("json", record_json())
 
 
-def resolve_pool_tokens(
-    tokens: DataFrame, pools: DataFrame, pool_states: DataFrame, meta: DataFrame, docs: DataFrame
-) -> DataFrame:
-    """Resolved record of every swap pool whose latest state decodes as a pool and whose mint is catalogued."""
+def pool_markets(tokens: DataFrame, pools: DataFrame, pool_states: DataFrame) -> DataFrame:
+    """Addresses and price of every swap pool whose latest state decodes as a pool and whose mint is catalogued."""
     p = pools.where(F.col("platform") == "PumpSwap").select("pool", "mint", F.col("pool_state").alias("poolState"))
     s = pool_states.select(F.col("pubkey").alias("pool"), "token_a_reserves", "token_b_reserves")
     t = tokens.select("mint", F.col("bonding_curve").alias("bondingCurve"), F.col("decimals").cast("int").alias("decimal"))
-    df = p.join(s, "pool").join(t, "mint")
-    df = df.withColumn("price", pool_price(F.col("token_a_reserves"), F.col("token_b_reserves"), F.col("decimal")))
-    df = _with_metadata(df, meta, docs)
-    out = df.select(
-        "mint", F.lit("PumpSwap").alias("platform"), "bondingCurve", "pool", "poolState", "price", "decimal",
-        "name", "symbol", "uri", "description", "twitter", "telegram", "website", "image",
+    price = pool_price(F.col("token_a_reserves"), F.col("token_b_reserves"), F.col("decimal"))
+    return p.join(s, "pool").join(t, "mint").select(
+        "mint", F.lit("PumpSwap").alias("platform"), "bondingCurve", "pool", "poolState", price.alias("price"), "decimal"
     )
-    return out.withColumn("json", record_json())
+
+
+def resolved_records(markets: DataFrame, meta: DataFrame, docs: DataFrame) -> DataFrame:
+    """Resolved records of :func:`curve_markets` or :func:`pool_markets`, with their JSON."""
+    return _with_metadata(markets, meta, docs).select(*RESOLVED_FIELDS).withColumn("json", record_json())
 
 
 # --------------------------------------------------------------------------- requests
@@ -207,32 +201,32 @@ def resolve_names(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     return by_symbol.unionByName(by_name).dropDuplicates(["req_offset", "mint"])
 
 
-def resolve_requests(requests: DataFrame, curve_tokens: DataFrame, pool_tokens: DataFrame, addr: DataFrame) -> DataFrame:
+def resolve_requests(
+    requests: DataFrame, curves: DataFrame, pools: DataFrame, addr: DataFrame, meta: DataFrame, docs: DataFrame
+) -> DataFrame:
     """Answer each lookup request: ok with the resolved record, unresolved, or malformed.
 
     Address identifiers try, in order: as a bonding curve, as a pool, the curve
     of the mint they name, then that mint's pool; the first success wins.
+    ``curves`` and ``pools`` are the narrow market tables.  Each identifier is
+    matched once, however often it is asked for, and only matches get a record.
     """
     p = parse_requests(requests).withColumn("identifier", trim_space(F.col("raw_identifier")))
-    p = p.withColumn("_is_address", identifier_classes(F.col("raw_identifier"))["address"].isNotNull())
-    rec_cols = RESOLVED_FIELDS + ["json"]
-    ct = curve_tokens.select(*rec_cols)
-    pt = pool_tokens.select(*rec_cols)
-    by_mint_pool = addr.where(F.col("pool").isNotNull()).select("mint", F.col("pool").alias("_mp"))
-    cands = (
-        ct.select(F.col("bondingCurve").alias("identifier"), F.lit(1).alias("rank"), *rec_cols)
-        .unionByName(pt.select(F.col("pool").alias("identifier"), F.lit(2).alias("rank"), *rec_cols))
-        .unionByName(ct.select(F.col("mint").alias("identifier"), F.lit(3).alias("rank"), *rec_cols))
-        .unionByName(
-            pt.join(by_mint_pool, (pt["mint"] == by_mint_pool["mint"]) & (pt["pool"] == by_mint_pool["_mp"]))
-            .select(pt["mint"].alias("identifier"), F.lit(4).alias("rank"), *[pt[c] for c in rec_cols])
-        )
-    )
-    askable = p.where(F.col("well_formed") & F.col("_is_address")).select("req_offset", "identifier")
-    best = askable.join(cands, "identifier").groupBy("req_offset").agg(
-        F.min_by(F.struct(*rec_cols), F.col("rank")).alias("_r")
+    is_address = identifier_classes(F.col("raw_identifier"))["address"].isNotNull()
+    p = p.withColumn("_asked", F.when(F.col("well_formed") & is_address, F.col("identifier")))
+
+    def candidates(markets: DataFrame, *ranked: tuple[Column, int]) -> DataFrame:
+        names = F.explode(F.array(*[F.struct(c.alias("_asked"), F.lit(rank).alias("rank")) for c, rank in ranked]))
+        return markets.select(names.alias("_n"), F.struct(*MARKET_FIELDS).alias("market")).select("_n.*", "market")
+
+    main_pool = addr.where(F.col("pool").isNotNull()).select("mint", "pool", F.lit(True).alias("is_main"))
+    found = candidates(curves, (F.col("bondingCurve"), 1), (F.col("mint"), 3)).unionByName(
+        candidates(pools.join(main_pool, ["mint", "pool"], "left"), (F.col("pool"), 2), (F.when(F.col("is_main"), F.col("mint")), 4))
     )
-    out = p.join(best, "req_offset", "left")
+    asked = p.where(F.col("_asked").isNotNull()).select("_asked").distinct()
+    best = asked.join(found, "_asked").groupBy("_asked").agg(F.min_by("market", "rank").alias("market")).select("_asked", "market.*")
+    records = _with_metadata(best, meta, docs).select("_asked", F.struct(*RESOLVED_FIELDS).alias("_r")).dropDuplicates(["_asked"])
+    out = p.join(records, "_asked", "left")
     status = F.when(~F.col("well_formed"), F.lit("malformed")).when(F.col("_r").isNotNull(), F.lit("ok")).otherwise(F.lit("unresolved"))
     return out.select(
         "req_offset",
@@ -241,7 +235,7 @@ def resolve_requests(requests: DataFrame, curve_tokens: DataFrame, pool_tokens:
         status.alias("status"),
         F.col("_r.mint").alias("mint"),
         F.col("_r.platform").alias("platform"),
-        F.col("_r.json").alias("reply"),
+        F.to_json("_r", {"ignoreNullFields": "false"}).alias("reply"),
         "received_ts",
         F.col("_r").alias("record"),
     )

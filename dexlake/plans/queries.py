@@ -479,34 +479,32 @@ def _latest(spark, root):
     return acc.latest_state(_t(spark, root, "account_snapshots"))
 
 
-def resolve_curve_token(spark, root, programs: Programs | None = None):
-    programs = Programs.of(spark, programs)
+def _curve_markets(spark, root, programs: Programs):
     curves = acc.curve_snapshots(_latest(spark, root), programs)
-    return rs.resolve_curve_tokens(
-        _t(spark, root, "token_catalog"), curves, address_map(spark, root), metadata_precedence(spark, root),
-        parse_metadata_docs(spark, root),
-    )
+    return rs.curve_markets(_t(spark, root, "token_catalog"), curves, address_map(spark, root))
 
 
-def resolve_pool_token(spark, root, programs: Programs | None = None):
-    programs = Programs.of(spark, programs)
+def _pool_markets(spark, root, programs: Programs):
     pools = acc.pool_snapshots(_latest(spark, root), programs)
-    out = rs.resolve_pool_tokens(
-        _t(spark, root, "token_catalog"), _t(spark, root, "pool_catalog"), pools, metadata_precedence(spark, root),
-        parse_metadata_docs(spark, root),
-    )
-    return out.drop("json")
+    return rs.pool_markets(_t(spark, root, "token_catalog"), _t(spark, root, "pool_catalog"), pools)
+
+
+def resolve_curve_token(spark, root, programs: Programs | None = None):
+    markets = _curve_markets(spark, root, Programs.of(spark, programs))
+    return rs.resolved_records(markets, metadata_precedence(spark, root), parse_metadata_docs(spark, root))
+
+
+def resolve_pool_token(spark, root, programs: Programs | None = None):
+    markets = _pool_markets(spark, root, Programs.of(spark, programs))
+    return rs.resolved_records(markets, metadata_precedence(spark, root), parse_metadata_docs(spark, root)).drop("json")
 
 
 def resolve_lookup_stream(spark, root, programs: Programs | None = None, with_record: bool = False):
     programs = Programs.of(spark, programs)
-    curves = resolve_curve_token(spark, root, programs)
-    pools_dec = acc.pool_snapshots(_latest(spark, root), programs)
-    pools = rs.resolve_pool_tokens(
-        _t(spark, root, "token_catalog"), _t(spark, root, "pool_catalog"), pools_dec, metadata_precedence(spark, root),
-        parse_metadata_docs(spark, root),
+    out = rs.resolve_requests(
+        _t(spark, root, "lookup_requests"), _curve_markets(spark, root, programs), _pool_markets(spark, root, programs),
+        address_map(spark, root), metadata_precedence(spark, root), parse_metadata_docs(spark, root),
     )
-    out = rs.resolve_requests(_t(spark, root, "lookup_requests"), curves, pools, address_map(spark, root))
     if with_record:
         return out
     return out.select("req_offset", "channel", "identifier", "status", "mint", "platform", "reply")
