@@ -26,8 +26,10 @@ def accepted_events(priced: DataFrame) -> DataFrame:
 
 def _last_by_key(df: DataFrame, key: str, fields: dict[str, Column]) -> DataFrame:
     last = F.max_by(F.struct(*[c.alias(n) for n, c in fields.items()]), F.struct(*ARRIVAL)).alias("_last")
-    agg = df.groupBy(key).agg(last, F.min("ingest_ts").alias("created_at"), F.max("ingest_ts").alias("updated_at"))
-    return agg.select(key, *[F.col("_last")[n].alias(n) for n in fields], "created_at", "updated_at")
+    newest = F.max(F.struct(*ARRIVAL)).alias("_newest")
+    agg = df.groupBy(key).agg(last, F.min("ingest_ts").alias("created_at"), newest)
+    times = [F.col("_newest.ingest_ts").alias("updated_at"), F.col("_newest.msg_id").alias("updated_by")]
+    return agg.select(key, *[F.col("_last")[n].alias(n) for n in fields], "created_at", *times)
 
 
 def latest_prices(priced: DataFrame) -> DataFrame:
@@ -80,24 +82,17 @@ def progress_cache_rows(priced: DataFrame) -> DataFrame:
     return _last_by_key(accepted_events(priced), "mint", fields)
 
 
-def merge_last_wins(existing: DataFrame, incoming: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:
-    """Merge two folded state tables of the same shape: newer ``updated_at`` wins, ``created_at`` is the first.
+def merge_last_wins(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Merge two folded state tables of the same shape: the later arrival wins, ``created_at`` is the first.
 
-    ``keep`` names columns whose existing value survives when the winning row has null.
+    Arrivals at the same ``updated_at`` are told apart by their message, ``updated_by``.
     """
-    keep = keep or []
     cols = [c for c in existing.columns if c != key]
     both = existing.unionByName(incoming.select(key, *cols))
     picked = both.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.col("updated_at")).alias("_w"),
-        F.min("created_at").alias("_created"),
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("updated_at"))).alias(f"_keep_{c}") for c in keep],
+        F.max_by(F.struct(*cols), F.struct("updated_at", "updated_by")).alias("_w"), F.min("created_at").alias("_created")
     )
-    out = [
-        (F.col("_created") if c == "created_at" else F.coalesce(F.col(f"_w.{c}"), F.col(f"_keep_{c}")) if c in keep else F.col(f"_w.{c}")).alias(c)
-        for c in cols
-    ]
-    return picked.select(key, *out)
+    return picked.select(key, *[F.col("_created" if c == "created_at" else f"_w.{c}").alias(c) for c in cols])
 
 
 PRICE_CACHE_METADATA = ["name", "symbol", "uri", "description", "twitter", "telegram", "website", "image"]

@@ -1,8 +1,8 @@
 """Table writers: partitioned appends, idempotent appends, quarantine and versioned state.
 
-Plain Parquet has no transactional merge, so keyed state is kept as numbered
-versions (``<table>/v=<n>``): a merge reads the newest complete version, folds
-the new rows in and writes version ``n + 1`` whole.  Writing the same version
+Plain Parquet has no transactional merge, so keyed state is kept in parts with
+numbered versions: a merge reads the newest version of the parts it touches,
+folds the new rows in and writes only those parts.  Writing the same version
 again overwrites it, so a retried micro-batch leaves the same table behind.
 Appends are idempotent on a key through an anti join with what is stored.
 """
@@ -13,12 +13,14 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlake.operators.analytics import yyyymm
 from dexlake.operators.transactions import TRADE_COLUMNS
 
+STATE_PARTS = 64
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
@@ -62,11 +64,16 @@ def write_trades(trades: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
-def new_rows(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` the table at ``path`` does not hold yet."""
+def new_rows(spark: SparkSession, rows: DataFrame, path: str, key: str | list[str], among: Column | None = None) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` the table at ``path`` does not hold yet.
+
+    ``among`` narrows the stored rows to compare with, best by a partition column.
+    """
     if not exists(spark, path):
         return rows
-    return rows.join(spark.read.schema(rows.schema).parquet(path).select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return rows.join((stored if among is None else stored.where(among)).select(*keys), keys, "left_anti")
 
 
 def append_new_trades(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
@@ -96,8 +103,12 @@ def ingest_trades(spark: SparkSession, decoded: DataFrame, path: str) -> None:
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     decoded.write.parquet(staging)
     landed = spark.read.schema(decoded.schema).parquet(staging)
-    trades = landed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
-    write_trades(new_rows(spark, trades, path, "signature"), path)
+    month = yyyymm(F.col("ts"))
+    trades = landed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS, month.alias("yyyymm"))
+    # Copies of a trade carry its time, so only the months at hand can hold them.
+    first, last = trades.agg(F.min("yyyymm"), F.max("yyyymm")).first()
+    if first is not None:
+        write_trades(new_rows(spark, trades, path, "signature", F.col("yyyymm").between(first, last)), path)
     rejects = f"{path.rstrip('/')}_rejects"
     refused = landed.where(F.col("reason").isNotNull()).select("signature_raw", "signature", "reason", "ts")
     write_quarantine(new_rows(spark, refused, rejects, "signature_raw"), rejects)
@@ -123,50 +134,66 @@ def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None)
         rejects.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Number of the newest complete version of a versioned table, or None."""
-    p, fs = _hadoop_path(spark, table)
-    if not fs.exists(p):
-        return None
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    return max(done) if done else None
-
-
-def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """Newest complete version of ``table`` (optionally the newest numbered below ``below``)."""
-    p, fs = _hadoop_path(spark, table)
-    if not fs.exists(p):
-        return None
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        ok = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if name.startswith("v=") and ok and (below is None or int(name[2:]) < below):
-            versions.append(int(name[2:]))
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/v={max(versions)}")
-
-
-def merge_versioned(
-    spark: SparkSession,
-    table: str,
-    incoming: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    version: int,
-    initial: DataFrame | None = None,
-) -> None:
-    """Write version ``version`` of ``table`` as ``merge(previous, incoming)``.
-
-    The previous state is the newest version numbered below ``version`` (or
-    ``initial`` when there is none), so retrying a version gives the same rows.
+class KeyedState:
+    """Keyed state in parts, of which a write replaces only those that its rows belong to.
+
+    Version ``n`` (``<path>/v=<n>/part=<p>``) holds the whole new content of the
+    parts it touched; the state is the newest version of each part.  Writing a
+    version again starts from the versions below it, so it gives the same rows.
+    Versions that this object wrote are deleted once two newer ones replace them.
     """
-    previous = read_state(spark, table, below=version)
-    if previous is None:
-        previous = initial
-    out = incoming if previous is None else merge(previous, incoming)
-    out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
+
+    def __init__(self, spark: SparkSession, path: str, part: Column):
+        self.spark, self.path, self.part = spark, path.rstrip("/"), part
+        self._written: set[tuple[int, str]] = set()
+
+    def _versions(self, below: int | None) -> dict[str, list[int]]:
+        """Complete versions of each part, ascending."""
+        root, fs = _hadoop_path(self.spark, self.path)
+        if not fs.exists(root):
+            return {}
+
+        def found(pattern: str) -> list[str]:
+            glob = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+            return [str(st.getPath().toString()) for st in fs.globStatus(glob)]
+
+        complete = {path.split("/")[-2] for path in found("v=*/_SUCCESS")}
+        versions: dict[str, list[int]] = {}
+        for path in found("v=*/part=*"):
+            version, part = path.split("/")[-2:]
+            if version in complete and (below is None or int(version[2:]) < below):
+                versions.setdefault(part, []).append(int(version[2:]))
+        return {part: sorted(numbers) for part, numbers in versions.items()}
+
+    def read(self, below: int | None = None, parts: list | None = None) -> DataFrame | None:
+        """The state before version ``below`` (default: the newest), of some or all parts; None when there is none."""
+        newest = {part: numbers[-1] for part, numbers in self._versions(below).items()}
+        if parts is not None:
+            newest = {part: n for part, n in newest.items() if part in {f"part={p}" for p in parts}}
+        if not newest:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/v={n}/{part}" for part, n in sorted(newest.items())])
+
+    def merge(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+        """Write version ``version``: the parts that ``incoming`` touches, each as ``merge(previous, incoming)``."""
+        incoming = incoming.persist()
+        try:
+            touched = [row[0] for row in incoming.select(self.part).distinct().collect()]  # numbers of parts, not keys
+            previous = self.read(version, touched)
+            out = incoming if previous is None else merge(previous, incoming)
+            out = out.withColumn("part", self.part).repartition("part")
+            out.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={version}")
+        finally:
+            incoming.unpersist()
+        self._written |= {(version, f"part={p}") for p in touched}
+        for part, numbers in self._versions(None).items():
+            for old in numbers[:-2]:
+                if (old, part) in self._written:
+                    path, fs = _hadoop_path(self.spark, f"{self.path}/v={old}/{part}")
+                    fs.delete(path, True)
+                    self._written.discard((old, part))
+
+
+def hashed(key: str, parts: int = STATE_PARTS) -> Column:
+    """Part of a key; the number of parts must stay the same for the life of a table."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")

@@ -88,7 +88,11 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: in
 
 
 def read_topics(spark: SparkSession, servers: str, topics: list[str], max_offsets: int | None = None) -> DataFrame:
-    """Broker source shaped like ``bus_messages`` (needs the Kafka connector on the classpath)."""
+    """Broker source shaped like ``bus_messages`` (needs the Kafka connector on the classpath).
+
+    ``msg_id`` follows the offset within a partition and is unique over up to
+    65,536 partitions, so arrivals at the same moment have a fixed order.
+    """
     from pyspark.sql import functions as F
 
     reader = (
@@ -101,7 +105,7 @@ def read_topics(spark: SparkSession, servers: str, topics: list[str], max_offset
         reader = reader.option("maxOffsetsPerTrigger", max_offsets)
     raw = reader.load()
     return raw.select(
-        F.lit(None).cast("bigint").alias("msg_id"),
+        F.shiftleft("offset", 16).bitwiseOR(F.col("partition")).alias("msg_id"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
