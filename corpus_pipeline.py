@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from dexlake.llm import decontaminate, mixing, near_dedup, personal_data, tables, toxicity
 from dexlake.llm.scratch import Scratch
 
+# Hundredths of their shingles that two documents share at least to count as near-duplicates.
+SIMILAR = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
@@ -24,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, and one row of each document."""
     docs = docs.select(tables.DOCUMENT_COLUMNS)
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_dedup.near_duplicates(docs, SIMILAR).where("not kept").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").withColumn("same", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "same"]).select(tables.DOCUMENT_COLUMNS)
 

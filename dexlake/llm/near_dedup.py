@@ -11,6 +11,7 @@ components follow from the links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,19 +24,29 @@ from dexlake.llm.components import connected_components
 from dexlake.llm.scratch import Scratch
 from dexlake.llm.shingles import WordHashes, mix, shingle_set
 
-# 30 bands of 6 minima miss a pair of similarity 0.85 once in a million.
-BANDS, ROWS = 30, 6
+# Share of pairs just similar enough that no band may show, and minima of a set, at most, that reach it.
+MISSED, MINIMA = 1e-6, 180
 # Most sets, and shingles in all, that a block of a bucket holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 500_000
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and of minima in each, that miss a pair sharing ``percent`` hundredths once in a million.
+
+    More minima a band mean fewer chance candidates, so it is the most that ``MINIMA`` allows.
+    """
+    similarity = min(percent, 99) / 100
+    choices = [(math.ceil(math.log(MISSED) / math.log1p(-(similarity**rows))), rows) for rows in range(1, 21)]
+    return max((c for c in choices if c[0] * c[1] <= MINIMA), key=lambda c: c[1], default=choices[0])
+
+
 def hash_family(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Odd multipliers and offsets of ``count`` universal hash functions."""
     draw = np.random.default_rng(seed).integers(0, 2**63, (2, count), dtype=np.uint64)
     return draw[0] * np.uint64(2) + np.uint64(1), draw[1]
 
 
-def band_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key per band from the minima of ``bands * rows`` universal hashes of a set."""
     a, b = hash_family(bands * rows)
     minima = np.full(bands * rows, np.iinfo(np.uint64).max, np.uint64)
@@ -48,21 +59,26 @@ def band_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.
     return keys.view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from hashlib import blake2b
+def _signatures(bands: int, rows: int):
+    """Size, class and band keys of each document's shingle set."""
 
-    words = WordHashes()
-    for batch in batches:
-        ids, sizes, classes, keys = batch.column(0), [], [], []
-        for text in batch.column(1):
-            s = shingle_set(text.as_py(), words)
-            sizes.append(len(s))
-            classes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            keys.append(band_keys(s) if len(s) else None)
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "same", "bands"],
-        )
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from hashlib import blake2b
+
+        words = WordHashes()
+        for batch in batches:
+            ids, sizes, classes, keys = batch.column(0), [], [], []
+            for text in batch.column(1):
+                s = shingle_set(text.as_py(), words)
+                sizes.append(len(s))
+                classes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                keys.append(band_keys(s, bands, rows) if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "same", "bands"],
+            )
+
+    return signatures
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +152,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-dedup")
     texts = tables.texts(docs)
     signed = scratch.save(
-        texts.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"), "signed"
+        texts.mapInArrow(
+            _signatures(*banding(percent)), "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"
+        ),
+        "signed",
     )
 
     # One class per distinct shingle set, named by its smallest document.
