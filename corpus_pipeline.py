@@ -17,6 +17,12 @@ from dexlake.llm.scratch import Scratch
 SIMILAR = 80
 
 
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, written once with a unique ``key`` per row: ids may be missing or shared by different texts."""
+    docs = docs.select(tables.DOCUMENT_COLUMNS).withColumn("key", F.monotonically_increasing_id())
+    return Scratch(spark, "keyed").save(docs, "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     docs = docs.select(tables.DOCUMENT_COLUMNS)
@@ -25,18 +31,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each document."""
-    docs = docs.select(tables.DOCUMENT_COLUMNS)
-    copies = near_dedup.near_duplicates(docs, SIMILAR).where("not kept").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("same", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "same"]).select(tables.DOCUMENT_COLUMNS)
+    """The document with the smallest id of each group of near-duplicates, and one row of each document."""
+    docs = keyed(spark, docs)
+    groups = near_dedup.near_duplicates(docs.select(F.col("key").alias("doc_id"), "text"), SIMILAR)
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component"))
+    rows = docs.select("key", "doc_id", F.xxhash64("text").alias("same")).join(groups, "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "same")).alias("first")
+    kept = rows.groupBy("component").agg(first).select("first.*")
+    # Texts without words are near-duplicates of nothing, but a repeated row is still one document.
+    kept = kept.groupBy("doc_id", "same", F.when(F.col("unnamed"), F.col("key")).alias("own")).agg(F.min("key").alias("key"))
+    return docs.join(kept, "key", "left_semi").select(tables.DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    docs = docs.select(tables.DOCUMENT_COLUMNS)
-    found = decontaminate.contamination(docs, tables.read(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(tables.DOCUMENT_COLUMNS)
+    docs = keyed(spark, docs)
+    texts = docs.select(F.col("key").alias("doc_id"), "text")
+    found = decontaminate.contamination(texts, tables.read(spark, root, "benchmark")).where("contaminated")
+    return docs.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select(tables.DOCUMENT_COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,10 +59,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of the training mix, with the number of ``copies`` it holds."""
-    docs = docs.select(tables.DOCUMENT_COLUMNS)
-    mixed = mixing.mix(mixing.sized(docs)).select("doc_id", mixing.total_copies().alias("copies"))
-    taken = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id").select(*tables.DOCUMENT_COLUMNS, "copies")
+    docs = keyed(spark, docs)
+    # The mix draws documents by id; rows without one are drawn by their key.
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", "key"))
+    taken = mixing.mix(mixing.sized(named, "key")).select("key", mixing.total_copies().alias("copies")).where("copies > 0")
+    return docs.join(taken, "key").select(*tables.DOCUMENT_COLUMNS, "copies")
 
 
 STAGES = [

@@ -192,13 +192,14 @@ def mix(docs: DataFrame, quota: dict[str | None, float] | None = None, seed: int
     return rows.join(copies, "row", "left").select(*docs.columns, F.coalesce("copies", none).alias("copies"))
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``docs`` with the word count ``size`` of the text and its one source as ``sources``."""
+def sized(docs: DataFrame, *carried: str) -> DataFrame:
+    """``docs`` with the word count ``size`` of the text, its one source as ``sources``, and the ``carried`` columns."""
     return docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.array("source").alias("sources"),
+        *carried,
     )
 
 

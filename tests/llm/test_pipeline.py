@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 import corpus_pipeline
@@ -21,3 +23,22 @@ def test_near_duplicates_from_four_fifths(spark):
 def test_bands_miss_one_pair_in_a_million(percent):
     bands, rows = near_dedup.banding(percent)
     assert (1 - (percent / 100) ** rows) ** bands <= 1e-6
+
+
+def test_rows_without_or_with_shared_ids(spark):
+    base = texts(12, 6, 40)
+    # Ids and texts made up for the test: 1 is shared by different texts, and some ids are missing.
+    rows = [(1, base[0]), (1, base[1]), (2, base[1]), (None, base[2]), (None, base[3]), (0, base[0]), (3, ""), (3, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = lambda df: sorted((str(r["doc_id"]), r["text"]) for r in df.collect())
+    unique = [("0", base[0]), ("1", base[1]), ("3", ""), ("None", base[2]), ("None", base[3])]
+    assert found(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == sorted(unique)
+
+    root = tempfile.mkdtemp(prefix="dexlake-run-")
+    spark.createDataFrame([(1, base[0]), (2, base[2])], "item_id int, text string").write.parquet(f"{root}/benchmark.parquet")
+    clean = [("1", base[1]), ("2", base[1]), ("3", ""), ("3", ""), ("None", base[3])]
+    assert found(corpus_pipeline.drop_contaminated(spark, docs, root)) == sorted(clean)
+
+    # The mix takes half as many words again as there are, so every document with words is in it.
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert found(mixed) == sorted((str(i), t) for i, t in rows if t)
