@@ -10,6 +10,7 @@ then mark identifiers of any format.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -33,9 +34,9 @@ DIGIT = re.compile("[0-9]")
 # A word with a digit, from its beginning.
 NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 
-# Rounds of passing confidence, and what a pattern needs to be used.
+# Rounds of passing confidence, at least, and what a pattern needs to be used.
 ROUNDS = 3
-LEAST_SEEDS, CONFIDENCE = 5, 0.8
+LEAST_KNOWN, CONFIDENCE = 5, 0.8
 # Patterns used, at most; the most confident come first.
 PATTERNS = 20_000
 
@@ -110,21 +111,30 @@ def learn_patterns(docs: DataFrame) -> dict[str, float]:
 
     A pattern's confidence is the mean score of the distinct identifiers in it,
     with one unknown identifier added.  Seeds score 1; another identifier takes
-    the best confidence of its patterns.  Each round works out both anew.
+    the best confidence of its patterns.  Each round works out both anew, from
+    the patterns with enough identifiers that are seeds or score high by then,
+    so identifiers of one pattern lead to the next.  Rounds end when they add no
+    confident pattern.
     """
     scratch = Scratch(docs.sparkSession, "patterns")
     seen = tables.texts(docs).mapInArrow(_mentions, "pattern string, instance string, seed boolean")
     edges = scratch.save(seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "edges")
-    seeded = edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = scratch.save(edges.join(seeded, "pattern"), "seeded")
-    scores = edges.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    for i in range(ROUNDS):
-        confidence = scratch.save(
-            edges.join(scores, "instance").groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence")),
-            f"confidence-{i}",
+    seeds = edges.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("seeded"))
+    seeds = scratch.save(seeds, "seeds")
+    scores, before = seeds.withColumnRenamed("seeded", "score"), 0
+    for i in itertools.count(1):
+        certain = F.count_if(F.col("score") >= CONFIDENCE)
+        sums = edges.join(scores, "instance").groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), certain.alias("certain")
         )
-        best = F.greatest(F.max(F.col("seed").cast("double")), F.max("confidence"))
-        scores = edges.join(confidence, "pattern").groupBy("instance").agg(best.alias("score"))
+        confidence = scratch.save(sums.where(F.col("certain") >= LEAST_KNOWN), f"confidence-{i}")
+        found = confidence.where(F.col("confidence") >= CONFIDENCE).count()
+        if found == before and (i >= ROUNDS or not found):
+            break
+        before = found
+        best = edges.join(confidence, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
+        scores = seeds.join(best, "instance", "left").select("instance", F.greatest("seeded", "best").alias("score"))
+        scores = scratch.save(scores, f"scores-{i}")
     good = confidence.where(F.col("confidence") >= CONFIDENCE).orderBy(F.desc("confidence"), "pattern").limit(PATTERNS)
     return {r["pattern"]: r["confidence"] for r in good.collect()}
 

@@ -121,6 +121,17 @@ def test_personal_data(spark):
     assert clean[n]["text"] == "Member number is [IDENTIFIER] now" and clean[0]["text"] is None
 
 
+def test_contexts_found_through_identifiers(spark):
+    # Made-up identifiers. No passport number has a format of its own; they are known from the first context.
+    numbers = [f"QX-{4471 + i}-22{i:02}" for i in range(8)]
+    rows = [f"Member number is user{i}@example.com now" for i in range(60)]
+    rows += [f"Member number is {n} now" for n in numbers] + [f"Her passport no {n} expired" for n in [*numbers, "ZK-90-1178"]]
+    rows += [f"We counted exactly {10_000 + i} birds" for i in range(9)]
+    found = by_id(personal_data.personal_data(table(spark, rows)))
+    assert [rows[76][s["start"] : s["end"]] for s in found[76]["discovered"]] == ["ZK-90-1178"]
+    assert not any(found[i]["discovered"] for i in range(77, 86))
+
+
 def test_secrets(spark):
     # Made-up keys, drawn at random.
     draw = random.Random(7)
