@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlake.llm import tables
-from dexlake.llm.spans import SPANS, Span, in_order, overlaps, written
+from dexlake.llm.spans import SPANS, Span, in_order, written
 
 KINDS = ["assign", "access", "hex"]
 RANDOM = "random"
@@ -32,6 +32,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 # Characters of random strings; every other one ends a string.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# Those that may join a string to the next one, as in a path.
+JOINTS = b"/_=-"
 STATES = len(ALPHABET) + 1
 STATE = np.zeros(256, np.int64)
 STATE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, STATES)
@@ -88,10 +90,18 @@ def learn_ratios(docs: DataFrame) -> np.ndarray:
 
 
 def random_strings(text: str, ratios: np.ndarray, known: list[Span]) -> list[Span]:
-    """Strings that the random chain explains far better and that no known span touches."""
+    """Strings outside the known spans that the random chain explains far better.
+
+    A known span cuts its string; each piece beside it is scored on its own,
+    without the mark that joins it to the span.
+    """
     data = text.encode("utf-8", "surrogatepass")
     step = steps(data)
     inside = np.concatenate([[False], step % STATES > 0])
+    if known:
+        at = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
+        for _, start, end in known:
+            inside[at[start] + 1 : at[end] + 1] = False
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     long = ends - starts >= SHORTEST
@@ -100,11 +110,12 @@ def random_strings(text: str, ratios: np.ndarray, known: list[Span]) -> list[Spa
     total = np.concatenate([[0.0], np.cumsum(ratios[step])])
     out = []
     for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
-        if total[end] - total[start] >= LOG_RATIO:
-            at = len(data[:start].decode("utf-8", "surrogatepass"))
-            span = (RANDOM, at, at + end - start)
-            if not overlaps(span, known):
-                out.append(span)
+        start += step[start] >= STATES and data[start] in JOINTS
+        end -= step[end] % STATES > 0 and data[end - 1] in JOINTS
+        score = ratios[STATE[data[start]]] + total[end] - total[start + 1]
+        if end - start >= SHORTEST and score >= LOG_RATIO:
+            at_start = len(data[:start].decode("utf-8", "surrogatepass"))
+            out.append((RANDOM, at_start, at_start + int(end - start)))
     return out
 
 

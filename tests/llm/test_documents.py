@@ -145,6 +145,17 @@ def test_secrets(spark):
     assert all(len(found[i]["base"]) == (i >= n - 40) and not found[i]["discovered"] for i in range(n))
 
 
+def test_secret_beside_a_known_one(spark):
+    # Made-up keys, drawn at random.
+    draw = random.Random(13)
+    key = lambda n: "".join(draw.choices(secret_scan.ALPHABET[:62], k=n))
+    ratios = secret_scan.learn_ratios(table(spark, [*texts(13, 60), *[f'api_key = "{key(32)}" and so on' for _ in range(40)]]))
+    token = key(68)
+    for text in (f"é https://chat.example/api/hooks/123456789012345678/{token} end", f"{token}-{'deadbeef' * 3}"):
+        found = secret_scan.random_strings(text, ratios, secret_scan.formatted(text))
+        assert [text[start:end] for _, start, end in found] == [token]
+
+
 @pytest.mark.parametrize(("fit", "label", "spoil"), [(toxicity.toxicity, "toxic", "you worthless idiot"), (quality.quality, "quality", "#### $$$$ !!!! %%%%")])
 def test_held_out_accuracy(spark, fit, label, spoil):
     bad = np.random.default_rng(9).random(600) < 0.3
