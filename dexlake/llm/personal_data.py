@@ -15,8 +15,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dexlake.llm import tables
 from dexlake.llm.scratch import Scratch
@@ -37,8 +39,8 @@ NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 # Rounds of passing confidence, at least, and what a pattern needs to be used.
 ROUNDS = 3
 LEAST_KNOWN, CONFIDENCE = 5, 0.8
-# Patterns used, at most; the most confident come first.
-PATTERNS = 20_000
+
+CANDIDATES = "array<struct<pattern:string,start:bigint,end:bigint>>"
 
 
 def luhn(digits: str) -> bool:
@@ -106,8 +108,8 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["pattern", "instance", "seed"])
 
 
-def learn_patterns(docs: DataFrame) -> dict[str, float]:
-    """Confident patterns of a document table, with their confidence.
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """Confident patterns of a document table: ``pattern`` and its ``confidence``.
 
     A pattern's confidence is the mean score of the distinct identifiers in it,
     with one unknown identifier added.  Seeds score 1; another identifier takes
@@ -135,46 +137,68 @@ def learn_patterns(docs: DataFrame) -> dict[str, float]:
         best = edges.join(confidence, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
         scores = seeds.join(best, "instance", "left").select("instance", F.greatest("seeded", "best").alias("score"))
         scores = scratch.save(scores, f"scores-{i}")
-    good = confidence.where(F.col("confidence") >= CONFIDENCE).orderBy(F.desc("confidence"), "pattern").limit(PATTERNS)
-    return {r["pattern"]: r["confidence"] for r in good.collect()}
+    return confidence.where(F.col("confidence") >= CONFIDENCE).select("pattern", "confidence")
 
 
-def find(text: str | None, patterns: dict[str, float]) -> tuple[list[Span], list[Span]]:
-    """Spans in fixed formats, and those that only a pattern shows."""
-    known = formatted(text or "")
-    return known, [s for s in identifiers(text or "", known) if pattern(text, s[1]) in patterns] if patterns else []
+def candidates(text: str, known: list[Span]) -> list[tuple]:
+    """Identifiers that a pattern may confirm, as ``CANDIDATES``."""
+    return [(p, start, end) for _, start, end in identifiers(text, known) if (p := pattern(text, start))]
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data of every document: ``doc_id``, ``base`` and ``discovered`` spans.
+def _located(docs: DataFrame, kept: Column) -> DataFrame:
+    """The struct ``kept`` of every document as ``doc``, with its ``base`` and ``discovered`` spans.
 
-    ``base`` has the fixed formats, ``discovered`` what the learned contexts
-    add.  Positions are code points, ends exclusive.  Null and empty texts have
-    no spans; repeated rows stay rows.
+    Candidates meet the patterns in a join, so neither has to fit in one place.
     """
+    scratch = Scratch(docs.sparkSession, "personal-data")
     patterns = learn_patterns(docs)
+    rows = docs.select(kept.alias("doc"), F.col("text").cast("string").alias("text"))
+    schema = StructType([rows.schema["doc"], *StructType.fromDDL(f"base {SPANS}, candidates {CANDIDATES}").fields])
+    kinds = to_arrow_schema(StructType(schema.fields[1:])).types
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [find(t.as_py(), patterns) for t in batch.column(1)]
-            columns = [[[dict(zip(("kind", "start", "end"), s, strict=True)) for s in p[i]] for p in pairs] for i in (0, 1)]
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, kind) for c in columns)], ["doc_id", "base", "discovered"]
-            )
+            base, more = [], []
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                known = formatted(text)
+                base.append(known)
+                more.append(candidates(text, known))
+            columns = [
+                pa.array([[dict(zip([f.name for f in kind.value_type], x, strict=True)) for x in row] for row in rows], kind)
+                for rows, kind in zip((base, more), kinds, strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.names)
+
+    read = scratch.save(rows.mapInArrow(found, schema).withColumn("row", F.monotonically_increasing_id()), "read")
+    seen = read.select("row", F.inline("candidates"))
+    chosen = seen.join(patterns, "pattern")
+    span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
+    spans = chosen.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("discovered"))
+    discovered = F.coalesce("discovered", F.array().cast(SPANS)).alias("discovered")
+    return read.join(spans, "row", "left").select("doc", "base", discovered)
 
-    return tables.texts(docs).mapInArrow(found, f"doc_id bigint, base {SPANS}, discovered {SPANS}")
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """Personal data of every document: ``doc_id``, ``base`` and ``discovered`` spans.
+
+    ``base`` has the fixed formats, ``discovered`` what the learned contexts
+    add.  Positions are code points, ends exclusive.  Null and empty texts have
+    no spans; repeated rows stay rows.
+    """
+    docs = tables.texts(docs)
+    return _located(docs, F.struct("doc_id")).select("doc.doc_id", "base", "discovered")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets; null texts stay null."""
-    patterns = learn_patterns(docs)
 
     @F.udf("string", useArrow=True)
-    def redacted(text: str | None) -> str | None:
-        return None if text is None else masked(text, [s for part in find(text, patterns) for s in part])
+    def redacted(text: str | None, base: list, discovered: list) -> str | None:
+        return None if text is None else masked(text, [tuple(s) for s in [*base, *discovered]])
 
-    return docs.withColumn("text", redacted("text"))
+    text = redacted("doc.text", "base", "discovered")
+    return _located(docs, F.struct("*")).select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def private_documents(spark: SparkSession, root: str) -> DataFrame:

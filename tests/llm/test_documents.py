@@ -132,6 +132,15 @@ def test_contexts_found_through_identifiers(spark):
     assert not any(found[i]["discovered"] for i in range(77, 86))
 
 
+def test_every_confident_context_counts(spark):
+    # Made-up addresses and numbers: 21,000 contexts, each with ten addresses and one number.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    mention = lambda what: F.concat(F.lit("account "), letters, F.lit(" "), what, F.lit("\n"))
+    mails = [mention(F.concat(F.lit(f"u{i}."), letters, F.lit("@example.com"))) for i in range(10)]
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(*mails, mention(F.lit("QX-4471-2290"))).alias("text"))
+    assert personal_data.personal_data(docs).where(F.size("discovered") == 1).count() == 21_000
+
+
 def test_secrets(spark):
     # Made-up keys, drawn at random.
     draw = random.Random(7)
