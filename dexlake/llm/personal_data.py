@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +35,23 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-# A word with a digit, from its beginning.
-NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+WORD = re.compile(r"\S+")
+# Groups of digits with a space between them, or a word with a digit; both from the beginning of a word.
+GROUP = r"(?:\([0-9]++\)|[0-9]++)(?:[./-][0-9]++)*+"
+NUMBERED = re.compile(
+    rf"""(?<!\S)(?:["'\[{{<]*+\(?(?P<groups>{GROUP}(?:\x20{GROUP}(?![^\s.,;:!?)\]}}>"']))+)|[^\s0-9]*+[0-9]\S*+)"""
+)
+OPENING, CLOSING = "([{<\"'", ".,;:!?)]}>\"'"
 
 # Rounds of passing confidence, at least, and what a pattern needs to be used.
 ROUNDS = 3
 LEAST_KNOWN, CONFIDENCE = 5, 0.8
+# Digits that make a word a candidate in any context; others count in contexts that hold little else.
+LEAST_DIGITS = 5
+# Slots of the table that tells which contexts are worth a look.
+SLOTS = 2**24
 
-CANDIDATES = "array<struct<pattern:string,start:bigint,end:bigint>>"
+CANDIDATES = "array<struct<pattern:string,word:string,digits:int,start:bigint,end:bigint>>"
 
 
 def luhn(digits: str) -> bool:
@@ -77,22 +88,28 @@ def formatted(text: str) -> list[Span]:
 
 def pattern(text: str, start: int) -> str:
     """The two words before a place in lower case, with ``0`` for digits; empty without two words."""
-    before = text[max(0, start - 60) : start].lower().split()[-2:]
+    before = text[max(0, start - 60) : start].rstrip(OPENING).lower().split()[-2:]
     return DIGIT.sub("0", " ".join(before)) if len(before) == 2 else ""
 
 
-def identifiers(text: str, known: list[Span]) -> list[Span]:
-    """Words with five digits or more that no known span touches."""
+def numbers(text: str, known: list[Span]) -> list[Span]:
+    """Words with a digit, and neighbouring groups of digits as one, that no known span touches."""
     out = []
     for m in NUMBERED.finditer(text):
-        word = m[0].rstrip(".,;:!?)]}>\"'")
-        start = m.start() + len(word) - len(word.lstrip("([{<\"'"))
-        span = (DISCOVERED, start, m.start() + len(word))
-        if len(DIGIT.findall(word)) >= 5 and not overlaps(span, known):
+        start, end = m.span("groups")
+        if start < 0:
+            word = m[0].rstrip(CLOSING)
+            start, end = m.start() + len(word) - len(word.lstrip(OPENING)), m.start() + len(word)
+        if not overlaps(span := (DISCOVERED, start, end), known):
             out.append(span)
     return out
 
 
+def identifiers(text: str, known: list[Span]) -> list[Span]:
+    """Those of ``numbers`` with enough digits to count in any context."""
+    return [s for s in numbers(text, known) if len(DIGIT.findall(text, s[1], s[2])) >= LEAST_DIGITS]
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each identifier with the pattern before it, and whether its format makes it a seed."""
     for batch in batches:
@@ -109,7 +126,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_patterns(docs: DataFrame) -> DataFrame:
-    """Confident patterns of a document table: ``pattern`` and its ``confidence``.
+    """Confident patterns of a document table: ``pattern``, ``confidence`` and number ``n`` of identifiers.
 
     A pattern's confidence is the mean score of the distinct identifiers in it,
     with one unknown identifier added.  Seeds score 1; another identifier takes
@@ -127,7 +144,7 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
     for i in itertools.count(1):
         certain = F.count_if(F.col("score") >= CONFIDENCE)
         sums = edges.join(scores, "instance").groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), certain.alias("certain")
+            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), certain.alias("certain"), F.count("*").alias("n")
         )
         confidence = scratch.save(sums.where(F.col("certain") >= LEAST_KNOWN), f"confidence-{i}")
         found = confidence.where(F.col("confidence") >= CONFIDENCE).count()
@@ -137,12 +154,75 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
         best = edges.join(confidence, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
         scores = seeds.join(best, "instance", "left").select("instance", F.greatest("seeded", "best").alias("score"))
         scores = scratch.save(scores, f"scores-{i}")
-    return confidence.where(F.col("confidence") >= CONFIDENCE).select("pattern", "confidence")
+    return confidence.where(F.col("confidence") >= CONFIDENCE).select("pattern", "confidence", "n")
+
+
+def _slots(patterns: DataFrame) -> bytes:
+    """A bit for each slot of a table of fixed size: set where the checksum of a pattern falls."""
+    number = F.crc32(F.col("pattern").cast("binary")) % SLOTS + 1
+    parts = patterns.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
+    )
+    bits = bytearray(SLOTS // 8)
+    for part, own in parts.collect():
+        bits[(part - 1) * len(own) : part * len(own)] = own
+    return bytes(bits)
+
+
+def candidates(text: str, known: list[Span], slots: bytes) -> list[tuple]:
+    """Words that may stand in a confident context, as ``CANDIDATES``."""
+
+    def marked(context: str) -> bool:
+        at = crc32(context.encode("utf-8", "surrogatepass")) % SLOTS
+        return slots[at >> 3] >> (at & 7) & 1
+
+    found = numbers(text, known)
+    words = DIGIT.sub("0", text.lower()).split()
+    hits = [i for i, pair in enumerate(zip(words, words[1:-1], strict=False), 2) if marked(" ".join(pair))]
+    if hits:
+        places = [m.span() for m in WORD.finditer(text)]
+        for start, end in (places[i] for i in hits):
+            word = text[start:end].rstrip(CLOSING)
+            span = (DISCOVERED, start + len(word) - len(word.lstrip(OPENING)), start + len(word))
+            if span[1] < span[2] and not DIGIT.search(word) and not overlaps(span, known):
+                found.append(span)
+    out = []
+    for _, start, end in found:
+        if (p := pattern(text, start)) and marked(p):
+            out.append((p, text[start:end].lower(), len(DIGIT.findall(text, start, end)), start, end))
+    return out
 
 
-def candidates(text: str, known: list[Span]) -> list[tuple]:
-    """Identifiers that a pattern may confirm, as ``CANDIDATES``."""
-    return [(p, start, end) for _, start, end in identifiers(text, known) if (p := pattern(text, start))]
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word in a batch, in lower case and without marks around it."""
+    for batch in batches:
+        counts = Counter()
+        for text in batch.column(1):
+            counts.update((text.as_py() or "").lower().split())
+        words = [w.rstrip(CLOSING).lstrip(OPENING) for w in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+
+def _confirmed(docs: DataFrame, seen: DataFrame, patterns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Candidates that their context makes identifiers.
+
+    One with few digits or none needs a context that stays confident when all
+    such words in it count as unknown.  One without digits must also stand in
+    such contexts in half of its occurrences, which ordinary words don't.
+    """
+    few = F.col("digits") < LEAST_DIGITS
+    others = seen.where(few).select("pattern", "word").distinct().groupBy("pattern").agg(F.count("*").alias("others"))
+    known = F.col("confidence") * (F.col("n") + 1)
+    sure = known / (F.col("n") + F.coalesce("others", F.lit(0)) + 1) >= CONFIDENCE
+    patterns = scratch.save(patterns.join(others, "pattern", "left").select("pattern", sure.alias("sure")), "patterns")
+    placed = scratch.save(seen.join(patterns, "pattern").where(~few | F.col("sure")), "placed")
+    plain = placed.where("digits = 0")
+    if plain.isEmpty():
+        return placed
+    inside = plain.groupBy("word").agg(F.count("*").alias("inside"))
+    total = tables.texts(docs).mapInArrow(_counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("total"))
+    rare = scratch.save(inside.join(total, "word").where("2 * inside >= total").select("word"), "rare")
+    return placed.where("digits > 0").unionByName(plain.join(rare, "word", "left_semi"))
 
 
 def _located(docs: DataFrame, kept: Column) -> DataFrame:
@@ -152,6 +232,8 @@ def _located(docs: DataFrame, kept: Column) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     patterns = learn_patterns(docs)
+    slots = _slots(patterns)
+    learned = any(slots)
     rows = docs.select(kept.alias("doc"), F.col("text").cast("string").alias("text"))
     schema = StructType([rows.schema["doc"], *StructType.fromDDL(f"base {SPANS}, candidates {CANDIDATES}").fields])
     kinds = to_arrow_schema(StructType(schema.fields[1:])).types
@@ -163,7 +245,7 @@ def _located(docs: DataFrame, kept: Column) -> DataFrame:
                 text = text.as_py() or ""
                 known = formatted(text)
                 base.append(known)
-                more.append(candidates(text, known))
+                more.append(candidates(text, known, slots) if learned else [])
             columns = [
                 pa.array([[dict(zip([f.name for f in kind.value_type], x, strict=True)) for x in row] for row in rows], kind)
                 for rows, kind in zip((base, more), kinds, strict=True)
@@ -172,7 +254,7 @@ def _located(docs: DataFrame, kept: Column) -> DataFrame:
 
     read = scratch.save(rows.mapInArrow(found, schema).withColumn("row", F.monotonically_increasing_id()), "read")
     seen = read.select("row", F.inline("candidates"))
-    chosen = seen.join(patterns, "pattern")
+    chosen = _confirmed(docs, seen, patterns, scratch)
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     spans = chosen.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("discovered"))
     discovered = F.coalesce("discovered", F.array().cast(SPANS)).alias("discovered")

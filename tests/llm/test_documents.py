@@ -132,6 +132,16 @@ def test_contexts_found_through_identifiers(spark):
     assert not any(found[i]["discovered"] for i in range(77, 86))
 
 
+def test_identifiers_of_any_form(spark):
+    # Made-up identifiers, valid by format only.
+    rows = [f"Member number is user{i}@example.com now" for i in range(60)]
+    forms = ["0151 234 567", "(0151) 234 567", "4711", "jdoe"]
+    rows += [f"Member number is {x}, now" for x in [*forms, "really"]] + ["This is really 4711 words, really"] * 3
+    found = by_id(personal_data.personal_data(table(spark, rows)))
+    spans = [[rows[i][s["start"] : s["end"]] for s in found[i]["discovered"]] for i in range(60, len(rows))]
+    assert spans == [*([x] for x in forms), [], [], [], []]
+
+
 def test_every_confident_context_counts(spark):
     # Made-up addresses and numbers: 21,000 contexts, each with ten addresses and one number.
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
