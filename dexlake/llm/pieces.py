@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,9 +27,7 @@ from dexlake.llm import tables
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 # Words that a task remembers, and bytes of text that it splits at a time; a longer text is split alone.
-REMEMBERED, AT_ONCE = 500_000, 8 << 20
-
-IDS = pa.list_(pa.int32())
+REMEMBERED, AT_ONCE = 200_000, 4 << 20
 
 
 def words_stand_alone(model: SentencePieceProcessor) -> bool:
@@ -40,7 +39,7 @@ def words_stand_alone(model: SentencePieceProcessor) -> bool:
 
 
 class WordTable(dict):
-    """Ids of the words met so far.  A word lacks its first marker, and may begin with more of them as spaces."""
+    """Ids of the words met so far, as bytes.  A word lacks its first marker, and may begin with more of them as spaces."""
 
     def __init__(self, model: SentencePieceProcessor):
         super().__init__()
@@ -66,18 +65,21 @@ class WordTable(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = [w for w in distinct if w not in self]
-        self.update(zip(new, self.model.encode(new, num_threads=1), strict=True))
+        self.update(zip(new, (array("i", ids).tobytes() for ids in self.model.encode(new, num_threads=1)), strict=True))
         if "" in self:  # a marker alone, after a text's last word
-            self[""] = [self.model.piece_to_id(MARKER)]
-        placed = pa.array([self[w] for w in distinct], IDS).take(words.indices)
+            self[""] = array("i", [self.model.piece_to_id(MARKER)]).tobytes()
+        found = [self[w] for w in distinct]
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        table = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), np.frombuffer(b"".join(found), np.int32))
+        placed = table.take(words.indices)
         ends = np.zeros(len(texts) + 1, np.int64)
         ends[1:][filled.to_numpy(False)] = pc.list_value_length(split).to_numpy()
         return pa.ListArray.from_arrays(placed.offsets.take(pa.array(np.cumsum(ends))), placed.values)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch, ``AT_ONCE`` bytes of text or one row at a time."""
-    total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about ``AT_ONCE`` of their ``sizes`` at a time, or one row."""
+    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy())
     borders = np.flatnonzero(np.diff(total // AT_ONCE)) + 1
     for start, end in zip([0, *borders], [*borders, len(total)], strict=True):
         yield batch.slice(start, end - start)
@@ -96,7 +98,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(SentencePieceProcessor(model_proto=data))
         for batch in batches:
-            for part in _parts(batch):
+            for part in _parts(batch, pc.binary_length(batch.column(1))):
                 yield pa.RecordBatch.from_arrays([part.column(0), table.ids(part.column(1))], ["doc_id", "ids"])
 
     return tables.texts(docs).mapInArrow(encoded, "doc_id bigint, ids array<int>")
@@ -109,8 +111,9 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=data)
         for batch in batches:
-            texts = [pieces.decode(ids.as_py() or []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for part in _parts(batch, pc.list_value_length(batch.column(1))):
+                texts = [pieces.decode(ids.as_py() or []) for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, ids array<int>, text string")
 
