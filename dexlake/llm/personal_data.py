@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from dexlake.llm import tables
 from dexlake.llm.scratch import Scratch
-from dexlake.llm.spans import SPANS, Span, in_order, masked, overlaps, written
+from dexlake.llm.spans import SPANS, Covered, Span, in_order, masked, written
 
 KINDS = ["email", "ip", "card", "phone"]
 DISCOVERED = "identifier"
@@ -88,20 +88,23 @@ def formatted(text: str) -> list[Span]:
 
 def pattern(text: str, start: int) -> str:
     """The two words before a place in lower case, with ``0`` for digits; empty without two words."""
-    before = text[max(0, start - 60) : start].rstrip(OPENING).lower().split()[-2:]
-    return DIGIT.sub("0", " ".join(before)) if len(before) == 2 else ""
+    reach, before = 60, text[max(0, start - 60) : start].rstrip(OPENING).lower().split()
+    while len(before) < 3 and reach < start:  # the first word read may be a part of one
+        reach *= 2
+        before = text[max(0, start - reach) : start].rstrip(OPENING).lower().split()
+    return DIGIT.sub("0", " ".join(before[-2:])) if len(before) >= 2 else ""
 
 
 def numbers(text: str, known: list[Span]) -> list[Span]:
     """Words with a digit, and neighbouring groups of digits as one, that no known span touches."""
-    out = []
+    out, covered = [], Covered(known)
     for m in NUMBERED.finditer(text):
         start, end = m.span("groups")
         if start < 0:
             word = m[0].rstrip(CLOSING)
             start, end = m.start() + len(word) - len(word.lstrip(OPENING)), m.start() + len(word)
-        if not overlaps(span := (DISCOVERED, start, end), known):
-            out.append(span)
+        if not covered.touches(start, end):
+            out.append((DISCOVERED, start, end))
     return out
 
 
@@ -157,42 +160,82 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
     return confidence.where(F.col("confidence") >= CONFIDENCE).select("pattern", "confidence", "n")
 
 
-def _slots(patterns: DataFrame) -> bytes:
-    """A bit for each slot of a table of fixed size: set where the checksum of a pattern falls."""
-    number = F.crc32(F.col("pattern").cast("binary")) % SLOTS + 1
-    parts = patterns.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
-    )
-    bits = bytearray(SLOTS // 8)
-    for part, own in parts.collect():
-        bits[(part - 1) * len(own) : part * len(own)] = own
-    return bytes(bits)
+class Slots:
+    """A table of fixed size that tells which contexts may be among some patterns.
 
+    A pattern sets a bit where its checksum falls, in the map for the size of
+    its ``n``, by number of digits to the base 16.
+    """
 
-def candidates(text: str, known: list[Span], slots: bytes) -> list[tuple]:
-    """Words that may stand in a confident context, as ``CANDIDATES``."""
+    def __init__(self, patterns: DataFrame):
+        number = F.crc32(F.col("pattern").cast("binary")) % SLOTS + 1
+        size = F.length(F.hex("n")).alias("size")
+        parts = patterns.groupBy(size, F.bitmap_bucket_number(number).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
+        )
+        self.maps: dict[int, bytearray] = {}
+        for size, part, own in parts.collect():
+            self.maps.setdefault(size, bytearray(SLOTS // 8))[(part - 1) * len(own) : part * len(own)] = own
 
-    def marked(context: str) -> bool:
+    def most(self, context: str) -> int:
+        """More than the ``n`` of the context if it is one of the patterns; mostly 0 if it isn't."""
         at = crc32(context.encode("utf-8", "surrogatepass")) % SLOTS
-        return slots[at >> 3] >> (at & 7) & 1
+        return max((16**size for size, bits in self.maps.items() if bits[at >> 3] >> (at & 7) & 1), default=0)
+
 
-    found = numbers(text, known)
+def plain_words(text: str, covered: Covered, slots: Slots) -> Iterator[tuple[str, int, int]]:
+    """Pattern, start and end of words without digits that may stand in one of the contexts."""
     words = DIGIT.sub("0", text.lower()).split()
-    hits = [i for i, pair in enumerate(zip(words, words[1:-1], strict=False), 2) if marked(" ".join(pair))]
+    hits = [i for i, pair in enumerate(zip(words, words[1:-1], strict=False), 2) if slots.most(" ".join(pair))]
     if hits:
         places = [m.span() for m in WORD.finditer(text)]
         for start, end in (places[i] for i in hits):
             word = text[start:end].rstrip(CLOSING)
-            span = (DISCOVERED, start + len(word) - len(word.lstrip(OPENING)), start + len(word))
-            if span[1] < span[2] and not DIGIT.search(word) and not overlaps(span, known):
-                found.append(span)
+            begin = start + len(word) - len(word.lstrip(OPENING))
+            if begin < start + len(word) and not DIGIT.search(word) and not covered.touches(begin, start + len(word)):
+                yield pattern(text, begin), begin, start + len(word)
+
+
+def candidates(text: str, known: list[Span], confident: Slots, sure: Slots) -> list[tuple]:
+    """Words that may stand in a context of their kind, as ``CANDIDATES``."""
+    found = [(pattern(text, start), start, end) for _, start, end in numbers(text, known)]
     out = []
-    for _, start, end in found:
-        if (p := pattern(text, start)) and marked(p):
-            out.append((p, text[start:end].lower(), len(DIGIT.findall(text, start, end)), start, end))
+    for p, start, end in [*found, *plain_words(text, Covered(known), sure)]:
+        digits = len(DIGIT.findall(text, start, end))
+        if p and (sure if digits < LEAST_DIGITS else confident).most(p):
+            out.append((p, text[start:end].lower(), digits, start, end))
     return out
 
 
+def _sure(docs: DataFrame, patterns: DataFrame, scratch: Scratch) -> DataFrame:
+    """``patterns`` and whether each is ``sure``: confident also when all words with few digits or none in it count as unknown.
+
+    That fails as soon as there are a quarter as many such words as
+    identifiers, so a batch that holds more of them says so in one row.
+    """
+    confident = Slots(patterns)
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[str, set[str]] = {}
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                known = formatted(text)
+                few = [(pattern(text, s), s, e) for _, s, e in numbers(text, known) if len(DIGIT.findall(text, s, e)) < LEAST_DIGITS]
+                for p, start, end in [*few, *plain_words(text, Covered(known), confident)]:
+                    if len(own := found.setdefault(p, set())) <= confident.most(p) // 4:
+                        own.add(text[start:end].lower())
+            rows = [(p, w) for p, own in found.items() if p and (most := confident.most(p)) for w in (own if len(own) <= most // 4 else [None])]
+            columns = zip(*rows, strict=True) if rows else [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.string()) for c in columns], ["pattern", "word"])
+
+    words = tables.texts(docs).mapInArrow(others, "pattern string, word string").distinct()
+    words = words.groupBy("pattern").agg(F.count("word").alias("others"), F.count_if(F.col("word").isNull()).alias("many"))
+    known, n = F.col("confidence") * (F.col("n") + 1), F.col("n") + F.coalesce("others", F.lit(0)) + 1
+    sure = (F.coalesce("many", F.lit(0)) == 0) & (known / n >= CONFIDENCE)
+    return scratch.save(patterns.join(words, "pattern", "left").select("pattern", "n", sure.alias("sure")), "patterns")
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word in a batch, in lower case and without marks around it."""
     for batch in batches:
@@ -206,16 +249,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(docs: DataFrame, seen: DataFrame, patterns: DataFrame, scratch: Scratch) -> DataFrame:
     """Candidates that their context makes identifiers.
 
-    One with few digits or none needs a context that stays confident when all
-    such words in it count as unknown.  One without digits must also stand in
-    such contexts in half of its occurrences, which ordinary words don't.
+    One with few digits or none needs a sure context.  One without digits must
+    also stand in such contexts in half of its occurrences, which ordinary words
+    don't.
     """
-    few = F.col("digits") < LEAST_DIGITS
-    others = seen.where(few).select("pattern", "word").distinct().groupBy("pattern").agg(F.count("*").alias("others"))
-    known = F.col("confidence") * (F.col("n") + 1)
-    sure = known / (F.col("n") + F.coalesce("others", F.lit(0)) + 1) >= CONFIDENCE
-    patterns = scratch.save(patterns.join(others, "pattern", "left").select("pattern", sure.alias("sure")), "patterns")
-    placed = scratch.save(seen.join(patterns, "pattern").where(~few | F.col("sure")), "placed")
+    placed = scratch.save(seen.join(patterns, "pattern").where((F.col("digits") >= LEAST_DIGITS) | F.col("sure")), "placed")
     plain = placed.where("digits = 0")
     if plain.isEmpty():
         return placed
@@ -231,9 +269,8 @@ def _located(docs: DataFrame, kept: Column) -> DataFrame:
     Candidates meet the patterns in a join, so neither has to fit in one place.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
-    patterns = learn_patterns(docs)
-    slots = _slots(patterns)
-    learned = any(slots)
+    patterns = _sure(docs, learn_patterns(docs), scratch)
+    confident, sure = Slots(patterns), Slots(patterns.where("sure"))
     rows = docs.select(kept.alias("doc"), F.col("text").cast("string").alias("text"))
     schema = StructType([rows.schema["doc"], *StructType.fromDDL(f"base {SPANS}, candidates {CANDIDATES}").fields])
     kinds = to_arrow_schema(StructType(schema.fields[1:])).types
@@ -245,7 +282,7 @@ def _located(docs: DataFrame, kept: Column) -> DataFrame:
                 text = text.as_py() or ""
                 known = formatted(text)
                 base.append(known)
-                more.append(candidates(text, known, slots) if learned else [])
+                more.append(candidates(text, known, confident, sure) if confident.maps else [])
             columns = [
                 pa.array([[dict(zip([f.name for f in kind.value_type], x, strict=True)) for x in row] for row in rows], kind)
                 for rows, kind in zip((base, more), kinds, strict=True)

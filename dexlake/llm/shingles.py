@@ -19,7 +19,7 @@ def _digest(data: bytes) -> int:
 class WordHashes(dict):
     """Hashes of the words met so far; emptied when it holds ``most`` of them."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 100_000):
         super().__init__()
         self.most = most
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable
 
 Span = tuple[str, int, int]
@@ -18,8 +19,23 @@ def written(spans: Iterable[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def overlaps(span: Span, others: Iterable[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Covered:
+    """The stretches that some spans cover together, for quick tests of others against them."""
+
+    def __init__(self, spans: Iterable[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        """Whether a stretch from ``start`` to ``end`` shares a letter with them."""
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:

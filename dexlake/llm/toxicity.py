@@ -58,7 +58,7 @@ def terms(text: str | None) -> set[str]:
 class Lexicon(dict):
     """Whether a word or its beginning is in the lexicon; remembers ``most`` words at most."""
 
-    def __init__(self, entries: set[str], most: int = 500_000):
+    def __init__(self, entries: set[str], most: int = 100_000):
         super().__init__()
         self.entries, self.most = entries, most
 

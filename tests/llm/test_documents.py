@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dexlake.llm import chat, decontaminate, fingerprints, mixing, near_dedup, personal_data, quality, repeats, secret_scan, toxicity
+from dexlake.llm.scratch import Scratch
 
 ODD = [None, "", " \n", "one", "é ß", "a b c d e", "x" * 3000]
 WORDS = [a + b for a in "bcdfgklmnprst" for b in ("a", "en", "ilo", "ou", "ust")]
@@ -142,6 +143,25 @@ def test_identifiers_of_any_form(spark):
     assert spans == [*([x] for x in forms), [], [], [], []]
 
 
+def test_contexts_of_ordinary_words_give_no_candidates(spark):
+    # Made-up addresses after the same two words as many ordinary words.
+    rows = [f"Find me at user{i}@example.com now" for i in range(40)] + [f"Look me at {w} then" for w in WORDS]
+    docs = table(spark, rows)
+    patterns = personal_data._sure(docs, personal_data.learn_patterns(docs), Scratch(spark, "test"))
+    assert [(r["pattern"], r["sure"]) for r in patterns.collect()] == [("me at", False)]
+    slots = [personal_data.Slots(p) for p in (patterns, patterns.where("sure"))]
+    assert not any(personal_data.candidates(t, [], *slots) for t in rows[40:])
+    assert not any(r["discovered"] for r in personal_data.personal_data(docs).collect())
+
+
+def test_contexts_of_long_words_and_long_texts():
+    long = "x" * 500
+    assert personal_data.pattern(f"{long} {long} 12345", 1002) == f"{long} {long}"
+    assert personal_data.pattern("12345", 0) == personal_data.pattern("a 12345", 2) == personal_data.pattern(" " * 200 + "a b", 202) == ""
+    text = "call 10.0.0.1 or 555123 " * 20_000
+    assert len(personal_data.numbers(text, personal_data.formatted(text))) == 20_000
+
+
 def test_every_confident_context_counts(spark):
     # Made-up addresses and numbers: 21,000 contexts, each with ten addresses and one number.
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
