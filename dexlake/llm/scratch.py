@@ -7,6 +7,7 @@ executor costs only the tasks of the current step.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,7 +20,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:  # one machine: any local folder is shared by all of its tasks
+        if not base:
+            if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+                raise ValueError("spark.checkpoint.dir is not set; point it at a folder that driver and executors share")
+            # On one machine any local folder is shared by all tasks.
             base = tempfile.mkdtemp(prefix="dexlake-scratch-")
             spark.conf.set("spark.checkpoint.dir", base)
         self.path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dexlake.llm import labelled, tables
@@ -33,6 +33,8 @@ SECOND_PERSON = {
 }
 # Labelled documents that the lexicon, the trees and the calibration are fitted on, at most.
 LABELLED_ROWS = 15_000
+PARTS = 5
+LEXICON_PARTS, TREE_PARTS, CURVE_PARTS = range(2), range(2, 4), range(4, 5)
 # Learned lexicon entries, at most.
 LEXICON_SIZE = 1_000
 FOLDS, TEST_FOLD = 3, 1
@@ -131,30 +133,40 @@ def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Learn from labelled documents; the result adds ``score`` to a table with ``text``.
 
     ``labels`` has ``doc_id, toxic`` (0 or 1).  At most ``LABELLED_ROWS``
-    labelled documents outside the held-out third are used.  Where a step's
-    share of them lacks one of the two classes, the score is 1 for a text with
-    an insult and 0 for others.
+    labelled documents outside the held-out third are used.  Each class is dealt
+    evenly to the lexicon, the trees and the calibration; a class with fewer
+    rows than ``PARTS`` serves all three whole.  Only without any row of one of
+    the classes is nothing learned: the score is then 1 for a text with an
+    insult and 0 for others.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     ids = labelled.sample(labels, "toxic", LABELLED_ROWS, FOLDS, TEST_FOLD)
     known = scratch.save(labelled.with_texts(ids, docs), "labelled")
-    lexicon = learn_lexicon(known.where("part < 2"))
-    rest = known.where("part >= 2").repartition(4, "doc_id").select("part", "label", dense("text", lexicon).alias("vector"))
-    rest = scratch.save(rest, "features")
-    if rest.groupBy("part").agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 3:
+    sizes = dict(known.groupBy("label").count().collect())
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    known = scratch.save(known.drop("part").withColumn("part", (F.row_number().over(order) - 1) % PARTS), "dealt")
+    scarce = [label for label, n in sizes.items() if n < PARTS]
+
+    def share(rows: DataFrame, parts: range) -> DataFrame:
+        return rows.where(F.col("part").isin(*parts) | F.col("label").isin(scarce))
+
+    lexicon = learn_lexicon(share(known, LEXICON_PARTS))
+    if len(sizes) < 2:
         insulting = F.udf(lambda t: float(features(t, lexicon)[0] > 0), "double", useArrow=True)
         return lambda rows: rows.withColumn("score", insulting("text"))
+    rest = share(known, range(LEXICON_PARTS.stop, PARTS)).repartition(4, "doc_id")
+    rest = scratch.save(rest.select("part", "label", dense("text", lexicon).alias("vector")), "features")
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
-    model = trees.fit(rest.where("part < 4"))
+    model = trees.fit(share(rest, TREE_PARTS))
 
     def raw(rows: DataFrame) -> DataFrame:
         return model.transform(rows).withColumn("raw", vector_to_array("probability")[1])
 
-    curve = labelled.Isotonic(raw(rest.where("part = 4")).select("raw", "label"))
+    curve = labelled.Isotonic(raw(share(rest, CURVE_PARTS)).select("raw", "label"))
 
     def score(rows: DataFrame) -> DataFrame:
         added = raw(rows.select(F.struct("*").alias("row"), dense("text", lexicon).alias("vector")))
-        return added.select("row.*", curve.column("raw").alias("score"))
+        return added.select(*[F.col("row")[c].alias(c) for c in rows.columns if c != "score"], curve.column("raw").alias("score"))
 
     return score
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -208,6 +209,17 @@ def test_held_out_accuracy(spark, fit, label, spoil):
     assert fit(table(spark, rows[:5]), labels.limit(0)).count() == 5
 
 
+@pytest.mark.parametrize("toxic", [10, 3])
+def test_few_toxic_labels(spark, toxic):
+    # Made-up insults beside the same insults in praise, so that no list of insults tells them apart.
+    rows = [f"{t} you idiot, you worthless clown!!!" for t in texts(21, 2 * toxic)] + [f"{t} The clown was no fool. {t}" for t in texts(22, 80)]
+    labels = spark.createDataFrame([(i, int(i < 2 * toxic)) for i in range(len(rows))], "doc_id int, toxic int")
+    used = [i for i in range(2 * toxic) if crc32(str(i).encode()) % 3 != 1][:toxic]
+    labels = labels.where(F.col("doc_id").isin(used) | (F.col("toxic") == 0))
+    scores = [r["score"] for r in toxicity.toxicity(table(spark, rows), labels).orderBy("doc_id").collect()]
+    assert min(scores[: 2 * toxic]) > max(scores[2 * toxic :])
+
+
 def test_mixing(spark):
     draw = random.Random(10)
     rows = [(i, draw.randint(0, 400), draw.choice([["a"], ["a", "b"], ["b"], [None], ["c"]])) for i in range(800)]
