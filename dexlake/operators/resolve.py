@@ -201,6 +201,33 @@ def resolve_names(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     return by_symbol.unionByName(by_name).dropDuplicates(["req_offset", "mint"])
 
 
+def ways_to_resolve(curves: DataFrame, pools: DataFrame, addr: DataFrame) -> DataFrame:
+    """(address, rank, market) of every market that an address leads to; the one with the lowest rank counts.
+
+    An address is tried as a bonding curve, as a pool, as a mint by its curve,
+    then as a mint by its main pool.
+    """
+
+    def candidates(markets: DataFrame, *ranked: tuple[Column, int]) -> DataFrame:
+        names = F.explode(F.array(*[F.struct(c.alias("address"), F.lit(rank).alias("rank")) for c, rank in ranked]))
+        return markets.select(names.alias("_n"), F.struct(*MARKET_FIELDS).alias("market")).select("_n.*", "market")
+
+    main_pool = addr.where(F.col("pool").isNotNull()).select("mint", "pool", F.lit(True).alias("is_main"))
+    return candidates(curves, (F.col("bondingCurve"), 1), (F.col("mint"), 3)).unionByName(
+        candidates(pools.join(main_pool, ["mint", "pool"], "left"), (F.col("pool"), 2), (F.when(F.col("is_main"), F.col("mint")), 4))
+    )
+
+
+def resolved_addresses(curves: DataFrame, pools: DataFrame, addr: DataFrame) -> DataFrame:
+    """Every address that a lookup can resolve, with the four addresses of the record that answers it."""
+    found = ways_to_resolve(curves, pools, addr).where(F.col("address").isNotNull())
+    best = found.groupBy("address").agg(F.min_by("market", "rank").alias("_m"))
+    return best.select(
+        "address", F.col("_m.mint").alias("mint"), F.col("_m.bondingCurve").alias("bonding_curve"),
+        F.col("_m.pool").alias("pool"), F.col("_m.poolState").alias("pool_state"),
+    )
+
+
 def resolve_requests(
     requests: DataFrame, curves: DataFrame, pools: DataFrame, addr: DataFrame, meta: DataFrame, docs: DataFrame
 ) -> DataFrame:
@@ -215,14 +242,7 @@ def resolve_requests(
     is_address = identifier_classes(F.col("raw_identifier"))["address"].isNotNull()
     p = p.withColumn("_asked", F.when(F.col("well_formed") & is_address, F.col("identifier")))
 
-    def candidates(markets: DataFrame, *ranked: tuple[Column, int]) -> DataFrame:
-        names = F.explode(F.array(*[F.struct(c.alias("_asked"), F.lit(rank).alias("rank")) for c, rank in ranked]))
-        return markets.select(names.alias("_n"), F.struct(*MARKET_FIELDS).alias("market")).select("_n.*", "market")
-
-    main_pool = addr.where(F.col("pool").isNotNull()).select("mint", "pool", F.lit(True).alias("is_main"))
-    found = candidates(curves, (F.col("bondingCurve"), 1), (F.col("mint"), 3)).unionByName(
-        candidates(pools.join(main_pool, ["mint", "pool"], "left"), (F.col("pool"), 2), (F.when(F.col("is_main"), F.col("mint")), 4))
-    )
+    found = ways_to_resolve(curves, pools, addr).withColumnRenamed("address", "_asked")
     asked = p.where(F.col("_asked").isNotNull()).select("_asked").distinct()
     best = asked.join(found, "_asked").groupBy("_asked").agg(F.min_by("market", "rank").alias("market")).select("_asked", "market.*")
     records = _with_metadata(best, meta, docs).select("_asked", F.struct(*RESOLVED_FIELDS).alias("_r")).dropDuplicates(["_asked"])

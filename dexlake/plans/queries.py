@@ -24,7 +24,7 @@ from dexlake.operators import routing as rt
 from dexlake.operators import state as st
 from dexlake.operators import transactions as tx
 from dexlake.programs import Programs
-from dexlake.sources.tables import read_table
+from dexlake.sources.tables import read_table, stream_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -526,6 +526,26 @@ def expire_token_keys(spark, root, programs: Programs | None = None, at=None):
     return alive.where(F.col("expires_at") > at_col).select("namespace", "key", "mint", "expires_at")
 
 
+def _resolved_addresses(spark, root, programs: Programs):
+    """The addresses that lookups resolve, stored once for the streams that join them."""
+    addresses = rs.resolved_addresses(_curve_markets(spark, root, programs), _pool_markets(spark, root, programs), address_map(spark, root))
+    return _stored(spark, addresses, sinks.new_table_path(spark, "addresses"))
+
+
+def answer_from_cache(spark, root, programs: Programs | None = None):
+    """Answer lookup requests from the token cache as it stands at each request.
+
+    The requests are read as a stream.  Each reads the cache first, then writes
+    its own record; a key expires when nobody renews it for 72,000 seconds.
+    """
+    from dexlake.streaming import cache
+
+    addresses = _resolved_addresses(spark, root, Programs.of(spark, programs))
+    out, checkpoint = (sinks.new_table_path(spark, name) for name in ("cache-answers", "cache-checkpoint"))
+    cache.start_cache_stream(spark, stream_path(root, "lookup_requests"), addresses, out, checkpoint).awaitTermination()
+    return spark.read.schema(cache.ANSWERS).parquet(out)
+
+
 def fulfil_requests(spark, root, programs: Programs | None = None):
     programs = Programs.of(spark, programs)
     return rs.fulfil_rows(resolve_lookup_stream(spark, root, programs, with_record=True))

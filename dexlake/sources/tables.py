@@ -70,6 +70,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table as a pattern: a stream reads one file only where a pattern names it."""
+    return f"{table_path(root, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table under ``root`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
