@@ -1,12 +1,11 @@
-"""Topic routing and event envelopes for transaction events and price updates."""
+"""Topic routing and event envelopes for transaction events."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dexlake.functions.binary import U64, b58_key
-from dexlake.operators import accounts as acc
+from dexlake.functions.binary import b58_key
 from dexlake.operators import transactions as tx
 from dexlake.programs import Programs
 
@@ -83,60 +82,6 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
     )
 
 
-def price_updates(snapshots: DataFrame, tracked: DataFrame, programs: Programs) -> DataFrame:
-    """Price-update events for snapshots of tracked curve, pool and launchlab accounts."""
-    t = tracked.select(F.col("address").alias("pubkey")).distinct()
-    s = snapshots.join(t, "pubkey", "left_semi")
-    curves = acc.curve_snapshots(s, programs).select(
-        "pubkey", "write_version", F.lit("PumpFun").alias("platform"), F.lit("PF_PRICE_UPDATED").alias("event_type"),
-        F.lit("pf_price_event").alias("topic"),
-        F.col("virtual_token_reserves").alias("reserve_1"), F.col("virtual_sol_reserves").alias("reserve_2"),
-        F.col("real_token_reserves").alias("reserve_3"), F.col("real_sol_reserves").alias("reserve_4"),
-        F.col("ingest_ts").alias("ts"),
-    )
-    pools = acc.pool_snapshots(s, programs).select(
-        "pubkey", "write_version", F.lit("PumpSwap").alias("platform"), F.lit("PS_PRICE_UPDATED").alias("event_type"),
-        F.lit("ps_price_event").alias("topic"),
-        F.col("token_a_reserves").alias("reserve_1"), F.col("token_b_reserves").alias("reserve_2"),
-        F.lit(None).cast(U64).alias("reserve_3"), F.lit(None).cast(U64).alias("reserve_4"),
-        F.col("ingest_ts").alias("ts"),
-    )
-    states = acc.launchlab_snapshots(s, programs).select(
-        "pubkey", "write_version", F.lit("RaydiumLaunchLab").alias("platform"), F.lit("RLL_PRICE_UPDATED").alias("event_type"),
-        F.lit("rll_price_event").alias("topic"),
-        F.col("virtual_base").alias("reserve_1"), F.col("virtual_quote").alias("reserve_2"),
-        F.lit(None).cast(U64).alias("reserve_3"), F.lit(None).cast(U64).alias("reserve_4"),
-        F.col("ingest_ts").alias("ts"),
-    )
-    return curves.unionByName(pools).unionByName(states)
-
-
-def price_update_envelope(updates: DataFrame) -> Column:
-    """Untagged price-update JSON of a row of :func:`price_updates`."""
-    curve = F.struct(
-        F.col("pubkey").alias("bonding_curve"), F.lit("PumpFunBondingCurve").alias("source"), "ts",
-        F.col("reserve_1").alias("virtual_token_reserves"), F.col("reserve_2").alias("virtual_sol_reserves"),
-        F.col("reserve_3").alias("real_token_reserves"), F.col("reserve_4").alias("real_sol_reserves"),
-    )
-    pool = F.struct(
-        F.col("pubkey").alias("pool"), F.lit("PumpSwapPool").alias("source"), "ts",
-        F.col("reserve_1").alias("token_a_reserves"), F.col("reserve_2").alias("token_b_reserves"),
-    )
-    state = F.struct(
-        F.col("pubkey").alias("pool_state"), F.lit("RaydiumLaunchLabPoolState").alias("source"), "ts",
-        F.col("reserve_1").alias("virtual_base"), F.col("reserve_2").alias("virtual_quote"),
-    )
-
-    def env(data: Column) -> Column:
-        return F.to_json(F.struct(F.col("event_type"), data.alias("data")), JSON_OPTIONS)
-
-    return (
-        F.when(F.col("platform") == "PumpFun", env(curve))
-        .when(F.col("platform") == "PumpSwap", env(pool))
-        .otherwise(env(state))
-    )
-
-
 def archive_rows(raw: DataFrame, programs: Programs) -> DataFrame:
     """Archive content: one row per delivery (exact copies once), with block date and platform partitions."""
     d = raw.dropDuplicates(tx.DELIVERY_KEY)

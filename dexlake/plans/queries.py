@@ -18,6 +18,7 @@ from dexlake.operators import analytics as an
 from dexlake.operators import catalogues
 from dexlake.operators import envelopes as env
 from dexlake.operators import markets as mk
+from dexlake.operators import price_updates as pu
 from dexlake.operators import pricing as pr
 from dexlake.operators import resolve as rs
 from dexlake.operators import routing as rt
@@ -125,7 +126,16 @@ def launchlab_price(spark, root, programs: Programs | None = None):
 def publish_price_updates(spark, root, programs: Programs | None = None):
     programs = Programs.of(spark, programs)
     tracked = current_tracked_set(spark, root)
-    return rt.price_updates(_t(spark, root, "account_snapshots"), tracked, programs)
+    return pu.price_updates(_t(spark, root, "account_snapshots"), tracked, programs).select(*pu.UPDATE_COLUMNS)
+
+
+def replay_price_updates(spark, root, programs: Programs | None = None):
+    """Publish the updates of accounts that were tracked when their snapshot arrived, by topic; returns them."""
+    snapshots, msgs = (_t(spark, root, t) for t in ("account_snapshots", "subscription_msgs"))
+    updates = pu.replayed_updates(snapshots, msgs, Programs.of(spark, programs))
+    updates = _stored(spark, updates, sinks.new_table_path(spark, "replayed-updates"))
+    pu.write_updates(updates, sinks.new_table_path(spark, "price-topics"))
+    return updates.select(*pu.UPDATE_COLUMNS, "sub_offset")
 
 
 # =========================================================================== transactions
