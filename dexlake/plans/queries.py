@@ -26,6 +26,7 @@ from dexlake.operators import state as st
 from dexlake.operators import transactions as tx
 from dexlake.programs import Programs
 from dexlake.sources.tables import read_table, stream_path
+from dexlake.trade_table import TradeTable
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -603,10 +604,23 @@ def ingest_trade_table(spark, root, programs: Programs | None = None, table: str
     ``table`` is the table's path, by default a new one in the shared folder.
     """
     programs = Programs.of(spark, programs)
-    table = table or sinks.new_table_path(spark, "trades")
+    trades = TradeTable(spark, table or sinks.new_table_path(spark, "trades"))
     for _ in range(2):
-        sinks.ingest_trades(spark, tx.canonical_trades_with_reason(_t(spark, root, "raw_tx"), programs), table)
-    return sinks.read_trades(spark, table)
+        trades.ingest(tx.canonical_trades_with_reason(_t(spark, root, "raw_tx"), programs))
+    return trades.read()
+
+
+def compact_trade_table(spark, table: str):
+    """Merge the small files of a stored trade table; returns its rows."""
+    trades = TradeTable(spark, table)
+    trades.compact()
+    return trades.read()
+
+
+def reconcile_trade_table(spark, root, table: str, programs: Programs | None = None):
+    """Repair a stored trade table from the transaction archive; returns the slot ranges that differed."""
+    programs = Programs.of(spark, programs)
+    return TradeTable(spark, table).reconcile(_t(spark, root, "raw_tx"), lambda raw: tx.canonical_trades(raw, programs))
 
 
 def _stored(spark, df: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ Appends are idempotent on a key through an anti join with what is stored.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexlake.operators.analytics import yyyymm
-from dexlake.operators.transactions import TRADE_COLUMNS
 
 STATE_PARTS = 64
 
@@ -38,7 +38,8 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A path that no table has yet, in the folder that driver and executors share."""
-    if not spark.conf.get("spark.checkpoint.dir", None):  # one machine: any local folder is shared by all of its tasks
+    local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if local and not spark.conf.get("spark.checkpoint.dir", None):  # one machine: any local folder is shared by all of its tasks
         spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dexlake-tables-"))
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
@@ -48,6 +49,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that a pattern names."""
+    p, fs = _hadoop_path(spark, pattern)
+    return [str(st.getPath().toString()) for st in fs.globStatus(p) or []]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a path."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_trades(trades: DataFrame, path: str, mode: str = "append") -> None:
     """Trade fact files partitioned by year-month of ``ts``, rows sorted by mint, curve and time in each file.
 
@@ -76,56 +95,6 @@ def new_rows(spark: SparkSession, rows: DataFrame, path: str, key: str | list[st
     return rows.join((stored if among is None else stored.where(among)).select(*keys), keys, "left_anti")
 
 
-def append_new_trades(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
-    """Append trades whose signature the table lacks; returns the appended rows (read back, so stable).
-
-    Running it again with the same input appends nothing.  The candidate rows
-    are landed in a staging folder beside the table first, so the anti join
-    runs over a plain scan (the decode plan is evaluated once and never
-    rewritten around the join), and the report reads what was written.
-    """
-    staging = f"{path.rstrip('/')}_staging/{_stamp(spark)}"
-    trades.write.mode("overwrite").parquet(f"{staging}/candidates")
-    fresh = new_rows(spark, spark.read.parquet(f"{staging}/candidates"), path, "signature")
-    fresh.write.mode("overwrite").parquet(f"{staging}/new")
-    appended = spark.read.parquet(f"{staging}/new")
-    write_trades(appended, path)
-    return appended
-
-
-def ingest_trades(spark: SparkSession, decoded: DataFrame, path: str) -> None:
-    """Append decoded trades that the table lacks; keep the rejected ones in ``<path>_rejects``.
-
-    ``decoded`` holds one row per signature with a ``reason``, null for a
-    complete trade.  It is landed once and split from there.  A run that was
-    cut short can be repeated: both tables take only signatures they lack.
-    """
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    decoded.write.parquet(staging)
-    landed = spark.read.schema(decoded.schema).parquet(staging)
-    month = yyyymm(F.col("ts"))
-    trades = landed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS, month.alias("yyyymm"))
-    # Copies of a trade carry its time, so only the months at hand can hold them.
-    first, last = trades.agg(F.min("yyyymm"), F.max("yyyymm")).first()
-    if first is not None:
-        write_trades(new_rows(spark, trades, path, "signature", F.col("yyyymm").between(first, last)), path)
-    rejects = f"{path.rstrip('/')}_rejects"
-    refused = landed.where(F.col("reason").isNotNull()).select("signature_raw", "signature", "reason", "ts")
-    write_quarantine(new_rows(spark, refused, rejects, "signature_raw"), rejects)
-    p, fs = _hadoop_path(spark, staging)
-    fs.delete(p, True)
-
-
-def read_trades(spark: SparkSession, path: str) -> DataFrame:
-    """The stored trade table: the 33 trade columns and ``yyyymm``, its partition."""
-    stored = spark.read.parquet(path)
-    return stored.select(*TRADE_COLUMNS, F.col("yyyymm").cast("int").alias("yyyymm"))
-
-
-def _stamp(spark: SparkSession) -> str:
-    return spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
-
-
 def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Rejected input rows with their reason; a batch id makes the write replace that batch's rows."""
     if batch_id is None:
@@ -154,8 +123,7 @@ class KeyedState:
             return {}
 
         def found(pattern: str) -> list[str]:
-            glob = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-            return [str(st.getPath().toString()) for st in fs.globStatus(glob)]
+            return matching(self.spark, f"{self.path}/{pattern}")
 
         complete = {path.split("/")[-2] for path in found("v=*/_SUCCESS")}
         versions: dict[str, list[int]] = {}

@@ -23,6 +23,7 @@ from dexlake.operators import routing
 from dexlake.operators import transactions as tx
 from dexlake.programs import Programs
 from dexlake.sources.tables import read_stream
+from dexlake.trade_table import TradeTable
 
 
 def archive_batch(raw: DataFrame, batch_id: int, path: str, programs: Programs) -> None:
@@ -41,7 +42,7 @@ def process_raw_batch(raw: DataFrame, batch_id: int, out: str, programs: Program
     raw.persist()
     try:
         archive_batch(raw, batch_id, f"{out}/archive", programs)
-        sinks.ingest_trades(raw.sparkSession, tx.canonical_trades_with_reason(raw, programs), f"{out}/trades")
+        TradeTable(raw.sparkSession, f"{out}/trades").ingest(tx.canonical_trades_with_reason(raw, programs))
         events = routing.tx_events(raw, programs).persist()
         decoded = events.where("decoded").select("topic", F.col("signature").alias("key"), "value")
         decoded.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/events/batch={batch_id}")

@@ -8,13 +8,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from dexlake import sinks
 from dexlake.operators import catalogues
 from dexlake.operators import markets as mk
 from dexlake.operators import transactions as tx
 from dexlake.plans import queries as jobs
 from dexlake.programs import Programs
 from dexlake.sources.tables import read_table
+from dexlake.trade_table import TradeTable
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -134,8 +134,8 @@ def test_trades_ingested_in_parts_equal_one_run(spark, root, tmp_path):
     early = F.unix_micros("received_ts") <= middle
     path = str(tmp_path / "trades")
     for part in (raw.where(early), raw.where(~early), raw):
-        sinks.ingest_trades(spark, tx.canonical_trades_with_reason(part, programs), path)
-    stored, whole = sinks.read_trades(spark, path).drop("yyyymm"), jobs.ingest_raw_trades(spark, root)
+        TradeTable(spark, path).ingest(tx.canonical_trades_with_reason(part, programs))
+    stored, whole = TradeTable(spark, path).read().drop("yyyymm"), jobs.ingest_raw_trades(spark, root)
     assert stored.count() == whole.count()
     assert stored.exceptAll(whole).isEmpty()
     assert jobs.ingest_trade_table(spark, root).drop("yyyymm").exceptAll(whole).isEmpty()

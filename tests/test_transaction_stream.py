@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from dexlake.operators.transactions import TRADE_COLUMNS
 from dexlake.plans import queries as jobs
-from dexlake.sinks import read_trades
 from dexlake.sources.tables import read_table
 from dexlake.streaming.transactions import start_transaction_stream
+from dexlake.trade_table import TradeTable
 from tests.compare import spark_rows
 
 
@@ -30,7 +30,7 @@ def test_stream_equals_batch_jobs(spark, sf001, scratch_dir):
     raw.where(F.col("received_ts") > middle).coalesce(1).write.parquet(f"{source}/c")
     drain()
 
-    trades = read_trades(spark, f"{out}/trades").select(*TRADE_COLUMNS)
+    trades = TradeTable(spark, f"{out}/trades").read().select(*TRADE_COLUMNS)
     assert spark_rows(trades) == spark_rows(jobs.ingest_raw_trades(spark, sf001).select(*TRADE_COLUMNS))
     key = ["topic_partition", "topic_offset"]
     archive = spark.read.parquet(f"{out}/archive").select(*key, "platform")
