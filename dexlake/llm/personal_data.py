@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ LEAST_KNOWN, CONFIDENCE = 5, 0.8
 LEAST_DIGITS = 5
 # Slots of the table that tells which contexts are worth a look.
 SLOTS = 2**24
+BYTES = SLOTS // 8 - 1
 
 CANDIDATES = "array<struct<pattern:string,word:string,digits:int,start:bigint,end:bigint>>"
 
@@ -97,6 +99,8 @@ def pattern(text: str, start: int) -> str:
 
 def numbers(text: str, known: list[Span]) -> list[Span]:
     """Words with a digit, and neighbouring groups of digits as one, that no known span touches."""
+    if not DIGIT.search(text):
+        return []
     out, covered = [], Covered(known)
     for m in NUMBERED.finditer(text):
         start, end = m.span("groups")
@@ -176,18 +180,26 @@ class Slots:
         self.maps: dict[int, bytearray] = {}
         for size, part, own in parts.collect():
             self.maps.setdefault(size, bytearray(SLOTS // 8))[(part - 1) * len(own) : part * len(own)] = own
+        self.all = bytes(np.bitwise_or.reduce([np.frombuffer(m, np.uint8) for m in self.maps.values()])) if self.maps else b""
 
     def most(self, context: str) -> int:
         """More than the ``n`` of the context if it is one of the patterns; mostly 0 if it isn't."""
         at = crc32(context.encode("utf-8", "surrogatepass")) % SLOTS
         return max((16**size for size, bits in self.maps.items() if bits[at >> 3] >> (at & 7) & 1), default=0)
 
+    def after(self, words: list[str]) -> list[int]:
+        """Places of the words whose two predecessors may be one of the patterns."""
+        if not self.maps:
+            return []
+        first, second = (sep.join(words[:-1]).encode("utf-8", "surrogatepass").split(b"\n") for sep in ("\n", "\n "))
+        at = np.fromiter(map(crc32, second[1:], map(crc32, first)), np.uint32)
+        return (np.flatnonzero(np.frombuffer(self.all, np.uint8)[(at >> 3) & BYTES] >> (at & 7) & 1) + 2).tolist()
+
 
 def plain_words(text: str, covered: Covered, slots: Slots) -> Iterator[tuple[str, int, int]]:
     """Pattern, start and end of words without digits that may stand in one of the contexts."""
-    words = DIGIT.sub("0", text.lower()).split()
-    hits = [i for i, pair in enumerate(zip(words, words[1:-1], strict=False), 2) if slots.most(" ".join(pair))]
-    if hits:
+    words = DIGIT.sub("0", text.lower()).split() if slots.maps else []
+    if hits := slots.after(words):
         places = [m.span() for m in WORD.finditer(text)]
         for start, end in (places[i] for i in hits):
             word = text[start:end].rstrip(CLOSING)
