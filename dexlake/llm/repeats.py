@@ -1,4 +1,4 @@
-"""Byte strings that documents repeat from earlier ones, by sorted suffixes.
+"""Byte strings that documents repeat from earlier ones, by suffixes grouped on a hash of their beginning.
 
 Sorting the suffixes at every byte would take many times the size of the
 corpus.  Of every ``LENGTH`` bytes in a row, at least one short gram is an
