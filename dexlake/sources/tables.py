@@ -7,7 +7,8 @@ Parquet column pruning and filter pushdown work from the first projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ix = T.StructType([T.StructField("program_id_index", T.IntegerType()), T.StructField("data", T.BinaryType())])
@@ -92,14 +93,18 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: in
     return reader.parquet(path)
 
 
+def message_id(topics: list[str]) -> Column:
+    """A number for each message that follows its offset and is unique over 256 topics of 65,536 partitions."""
+    place = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
+    return F.shiftleft("offset", 24).bitwiseOR(F.shiftleft(place, 16)).bitwiseOR(F.col("partition").cast("bigint"))
+
+
 def read_topics(spark: SparkSession, servers: str, topics: list[str], max_offsets: int | None = None) -> DataFrame:
     """Broker source shaped like ``bus_messages`` (needs the Kafka connector on the classpath).
 
-    ``msg_id`` follows the offset within a partition and is unique over up to
-    65,536 partitions, so arrivals at the same moment have a fixed order.
+    ``msg_id`` gives arrivals at the same moment a fixed order.  New topics go
+    to the end of ``topics``, so that earlier ones keep their numbers.
     """
-    from pyspark.sql import functions as F
-
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -110,7 +115,7 @@ def read_topics(spark: SparkSession, servers: str, topics: list[str], max_offset
         reader = reader.option("maxOffsetsPerTrigger", max_offsets)
     raw = reader.load()
     return raw.select(
-        F.shiftleft("offset", 16).bitwiseOR(F.col("partition")).alias("msg_id"),
+        message_id(topics).alias("msg_id"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),

@@ -44,9 +44,10 @@ def process_raw_batch(raw: DataFrame, batch_id: int, out: str, programs: Program
         archive_batch(raw, batch_id, f"{out}/archive", programs)
         TradeTable(raw.sparkSession, f"{out}/trades").ingest(tx.canonical_trades_with_reason(raw, programs))
         events = routing.tx_events(raw, programs).persist()
-        decoded = events.where("decoded").select("topic", F.col("signature").alias("key"), "value")
-        decoded.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/events/batch={batch_id}")
-        refused = events.where("not decoded").select("signature", "topic", "event_type", "received_ts")
+        decoded = events.where("decoded").select("topic", F.col("signature").alias("key"), "value", "received_ts")
+        decoded.sortWithinPartitions("topic", "received_ts", "key").write.mode("overwrite").partitionBy("topic").parquet(f"{out}/events/batch={batch_id}")
+        reason = F.when(F.col("topic").startswith("rll_"), "no decoder for this platform").otherwise("incomplete or malformed record")
+        refused = events.where("not decoded").select("signature", "topic", "event_type", reason.alias("reason"), "received_ts")
         sinks.write_quarantine(refused, f"{out}/events_rejects", batch_id)
         events.unpersist()
     finally:
