@@ -38,10 +38,12 @@ def envelope(event_type: str, tag: str, record: Column) -> Column:
 
 
 def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
-    """One routed event per recognised transaction signature, with its envelope when it decodes."""
-    base = tx.with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs).where(
-        F.col("platform").isNotNull() & F.col("event_class").isNotNull()
-    )
+    """One routed event per recognised transaction signature, with its envelope when it decodes.
+
+    ``raw`` may be a table stored by platform and event class; each decoder then
+    reads its own class only.
+    """
+    base = tx.classified(raw, programs).where(F.col("platform").isNotNull() & F.col("event_class").isNotNull())
     narrow = base.select(
         F.col("signature").alias("signature_raw"), "platform", "event_class", *tx.ARRIVAL_ORDER
     )
@@ -51,7 +53,8 @@ def tx_events(raw: DataFrame, programs: Programs) -> DataFrame:
     # Complete trades are picked by a conditional value rather than a filter, so
     # no predicate over the 33 decoded fields is pushed into the other branches.
     trades = tx.canonical_trades_with_reason(raw, programs)
-    created = tx.token_creations(raw, programs)
+    # The earliest copy gives the class, so other classes' copies can't hold the creation that is published.
+    created = tx.token_creations(base.where(F.col("event_class") == "create"), programs)
     migrated = tx.token_migrations(raw, programs)
     swaps = tx.swap_trades(raw, programs)
     values = (

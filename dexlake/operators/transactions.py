@@ -26,6 +26,7 @@ from dexlake.functions.binary import (
     strict_base64_decode,
     to_signed64,
 )
+from dexlake.functions.once import computed_once
 from dexlake.functions.text import any_line, first_line, first_match, parse_u64
 from dexlake.programs import Programs
 
@@ -137,15 +138,29 @@ def launchlab_event_class(logs: Column) -> Column:
 
 
 def with_platform_and_class(raw: DataFrame, programs: Programs) -> DataFrame:
-    """Add ``platform`` and ``event_class`` (class rules depend on the platform)."""
+    """Add ``platform`` and ``event_class`` (class rules depend on the platform).
+
+    The log lines are searched once per row, however many conditions read the two columns.
+    """
     logs = F.col("log_messages")
-    df = raw.withColumn("platform", platform(programs))
+    df = computed_once(raw, platform=platform(programs))
     cls = (
         F.when(F.col("platform") == CURVE, curve_event_class(logs))
         .when(F.col("platform") == SWAP, swap_event_class(logs))
         .when(F.col("platform") == LAUNCHLAB, launchlab_event_class(logs))
     )
-    return df.withColumn("event_class", cls)
+    return computed_once(df, event_class=cls)
+
+
+def classified(raw: DataFrame, programs: Programs) -> DataFrame:
+    """Transactions that are neither votes nor failures, all deliveries, with ``platform`` and ``event_class``.
+
+    A table that has both columns already, as one stored by platform and class
+    does, is taken as it is.
+    """
+    if {"platform", "event_class"} <= set(raw.columns):
+        return raw
+    return with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs)
 
 
 def prefilter(raw: DataFrame, program_ids: list[str]) -> DataFrame:
@@ -292,9 +307,7 @@ def payload_fields(payload: Column, hex_col: Column, len_col: Column, names: lis
 
 def curve_trade_candidates(raw: DataFrame, programs: Programs) -> DataFrame:
     """Curve-platform trades that are neither votes nor failures, all deliveries."""
-    return with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs).where(
-        (F.col("platform") == CURVE) & (F.col("event_class") == "trade")
-    )
+    return classified(raw, programs).where((F.col("platform") == CURVE) & (F.col("event_class") == "trade"))
 
 
 def decode_curve_trades(candidates: DataFrame) -> DataFrame:
@@ -323,15 +336,14 @@ def decode_curve_trades(candidates: DataFrame) -> DataFrame:
         F.col("topic_partition"),
         F.col("topic_offset"),
     )
-    df = df.withColumn("_ph", F.hex("payload")).withColumn("_pl", F.length("payload"))
+    df = computed_once(computed_once(df, payload=F.col("payload")), _ph=F.hex("payload"), _pl=F.length("payload"))
     wanted = [
         "virtual_sol_reserves", "virtual_token_reserves", "real_sol_reserves", "real_token_reserves",
         "track_volume", "total_unclaimed_tokens", "total_claimed_tokens", "current_sol_volume",
         "last_update_timestamp", "creator_raw", "fee_recipient_raw",
     ]
-    df = df.withColumns(payload_fields(F.col("payload"), F.col("_ph"), F.col("_pl"), wanted))
-    df = df.drop("_ph", "_pl", "payload")
-    return df.withColumn("is_buy", is_buy_of(F.col("ix_name")))
+    df = computed_once(df, **payload_fields(F.col("payload"), F.col("_ph"), F.col("_pl"), wanted))
+    return df.drop("_ph", "_pl", "payload").withColumn("is_buy", is_buy_of(F.col("ix_name")))
 
 
 def encode_trade_keys(decoded: DataFrame) -> DataFrame:
@@ -384,7 +396,7 @@ def canonical_trades_with_reason(raw: DataFrame, programs: Programs) -> DataFram
     text encoding, and only narrow decoded columns cross the shuffle.
     """
     decoded = decode_curve_trades(curve_trade_candidates(raw, programs))
-    decoded = decoded.withColumn("reason", first_missing_field()).withColumn("incomplete", F.col("reason").isNotNull())
+    decoded = computed_once(decoded, reason=first_missing_field()).withColumn("incomplete", F.col("reason").isNotNull())
     return encode_trade_keys(earliest_per(decoded, "signature_raw", ["incomplete", *ARRIVAL_ORDER]))
 
 
@@ -402,9 +414,7 @@ def trade_rejects(raw: DataFrame, programs: Programs) -> DataFrame:
 
 def swap_trades(raw: DataFrame, programs: Programs) -> DataFrame:
     """Eight-field swap-pool trade records, one per signature, complete rows only."""
-    df = with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs).where(
-        (F.col("platform") == SWAP) & (F.col("event_class") == "trade")
-    )
+    df = classified(raw, programs).where((F.col("platform") == SWAP) & (F.col("event_class") == "trade"))
     keys = F.col("account_keys")
     narrow = df.select(
         F.col("signature").alias("signature_raw"),
@@ -446,7 +456,7 @@ def _ts_or_null(seconds: Column) -> Column:
 
 def token_creations(raw: DataFrame, programs: Programs) -> DataFrame:
     """Token-created records of curve transactions with a CreateV2 instruction log."""
-    df = with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs).where(
+    df = classified(raw, programs).where(
         (F.col("platform") == CURVE) & any_line(F.col("log_messages"), lambda l: l.contains("Instruction: CreateV2"))
     )
     keys, inner = F.col("account_keys"), F.col("inner_instructions")
@@ -464,20 +474,15 @@ def token_creations(raw: DataFrame, programs: Programs) -> DataFrame:
         byte_hex(F.hex(dec_ix["data"]), F.length(dec_ix["data"]), 1).alias("decimals"),
         *ARRIVAL_ORDER,
     )
-    name, o1 = _borsh_string(F.col("d"), F.lit(8).cast("bigint"))
-    df = df.withColumn("name", name).withColumn("_o1", o1)
-    symbol, o2 = _borsh_string(F.col("d"), F.col("_o1"))
-    df = df.withColumn("symbol", symbol).withColumn("_o2", o2)
-    uri, o3 = _borsh_string(F.col("d"), F.col("_o2"))
-    df = df.withColumn("uri_text", uri).withColumn("_o3", o3)
-    df = df.withColumn("creator_raw", bytes_at_dyn(F.col("d"), F.col("_o3"), 32))
-    # Inner event copy: same three strings from byte 16, then four keys, then the numbers.
-    _, e1 = _borsh_string(F.col("e"), F.lit(16).cast("bigint"))
-    df = df.withColumn("_e1", e1)
-    _, e2 = _borsh_string(F.col("e"), F.col("_e1"))
-    df = df.withColumn("_e2", e2)
-    _, e3 = _borsh_string(F.col("e"), F.col("_e2"))
-    df = df.withColumn("_n", e3 + 128)
+    df = computed_once(df, d=F.col("d"), e=F.col("e"))
+    # The instruction's data from byte 8 and its event's from byte 16 hold the same three strings.
+    df = df.withColumn("_at", F.lit(8).cast("bigint")).withColumn("_n", F.lit(16).cast("bigint"))
+    for field in ("name", "symbol", "uri_text"):
+        text, after = _borsh_string(F.col("d"), F.col("_at"))
+        df = computed_once(df, **{field: text, "_at": after, "_n": _borsh_string(F.col("e"), F.col("_n"))[1]})
+    df = df.withColumn("creator_raw", bytes_at_dyn(F.col("d"), F.col("_at"), 32))
+    # Four keys stand between the event's strings and its numbers.
+    df = computed_once(df, _n=F.col("_n") + 128)
     n = F.col("_n")
     df = df.withColumns(
         {
@@ -487,7 +492,7 @@ def token_creations(raw: DataFrame, programs: Programs) -> DataFrame:
             "real_token_reserves": u_le_dyn(F.col("e"), n + 24, 8),
             "token_total_supply": u_le_dyn(F.col("e"), n + 32, 8),
         }
-    ).drop("d", "e", "_o1", "_o2", "_o3", "_e1", "_e2", "_n")
+    ).drop("d", "e", "_at", "_n")
     firsts = earliest_per(df, "signature_raw")
     out = firsts.select(
         b58_key("signature_raw", 64).alias("signature"),
@@ -512,9 +517,7 @@ def token_creations(raw: DataFrame, programs: Programs) -> DataFrame:
 
 def token_migrations(raw: DataFrame, programs: Programs) -> DataFrame:
     """Migration records: last instruction of inner group 0 carries user, mint, amounts, curve, time, pool."""
-    df = with_platform_and_class(raw.where(~F.col("is_vote") & ~F.col("is_failed")), programs).where(
-        (F.col("platform") == CURVE) & (F.col("event_class") == "migrate")
-    )
+    df = classified(raw, programs).where((F.col("platform") == CURVE) & (F.col("event_class") == "migrate"))
     ixs = F.get(F.col("inner_instructions"), 0)["instructions"]
     d = F.get(ixs, F.size(ixs) - 1)["data"]
     df = df.select(F.col("signature").alias("signature_raw"), d.alias("d"), *ARRIVAL_ORDER)

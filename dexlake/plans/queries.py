@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dexlake import sinks
 from dexlake.functions.binary import U64
+from dexlake.functions.once import computed_once
 from dexlake.operators import accounts as acc
 from dexlake.operators import analytics as an
 from dexlake.operators import catalogues
@@ -209,8 +210,7 @@ def decode_trade_payload(spark, root, programs: Programs | None = None):
         "topic_partition", "topic_offset", tx.trade_payload(F.col("log_messages")).alias("payload")
     ).dropDuplicates(tx.DELIVERY_KEY)
     df = df.withColumn("_ph", F.hex("payload")).withColumn("_pl", F.length("payload"))
-    fields = tx.payload_fields(F.col("payload"), F.col("_ph"), F.col("_pl"))
-    df = df.withColumns(fields)
+    df = computed_once(computed_once(df, _ph=F.col("_ph"), _pl=F.col("_pl")), **tx.payload_fields(F.col("payload"), F.col("_ph"), F.col("_pl")))
     return df.select(
         "topic_partition", "topic_offset",
         b58("mint_raw").alias("mint"), b58("event_user_raw").alias("event_user"), "event_ts", "is_buy",
