@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexlake.functions.arith import to_i64
-from dexlake.operators.pricing import RESERVES
+from dexlake.operators.pricing import RESERVES, with_trade_pricing
 
 ARRIVAL = ["ingest_ts", "msg_id"]
 
@@ -82,6 +82,16 @@ def progress_cache_rows(priced: DataFrame) -> DataFrame:
     return _last_by_key(accepted_events(priced), "mint", fields)
 
 
+def state_from_trades(trades: DataFrame) -> DataFrame:
+    """Price and progress per mint after its last accepted trade by time and signature, from the stored trade table."""
+    fields = ["bonding_curve", F.col("signature").alias("last_signature"), "price", "progress_bps", "is_migrated"]
+    last = F.max_by(F.struct(*fields, *[to_i64(F.col(c)).alias(c) for c in RESERVES]), F.struct("ts", "signature")).alias("_last")
+    agg = accepted_events(with_trade_pricing(trades)).groupBy("mint").agg(
+        last, F.min("ts").alias("created_at"), F.max("ts").alias("updated_at")
+    )
+    return agg.select("mint", "_last.*", "created_at", "updated_at")
+
+
 def merge_last_wins(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Merge two folded state tables of the same shape: the later arrival wins, ``created_at`` is the first.
 

@@ -16,7 +16,7 @@ from dexlake.functions.binary import U64
 from dexlake.functions.once import computed_once
 from dexlake.operators import accounts as acc
 from dexlake.operators import analytics as an
-from dexlake.operators import catalogues
+from dexlake.operators import catalogues, copycats, gains
 from dexlake.operators import envelopes as env
 from dexlake.operators import markets as mk
 from dexlake.operators import price_updates as pu
@@ -650,6 +650,37 @@ def trader_positions(spark, root, programs: Programs | None = None):
     return mk.trader_positions(ingest_raw_trades(spark, root, programs), decode_swap_trades(spark, root, programs))
 
 
+def trader_gains(spark, root, programs: Programs | None = None):
+    """What the tokens each trader sold had cost and brought in, the oldest purchases used up first."""
+    columns = ["mint", "ts", "signature", "is_buy", "token_amount", "sol_amount"]
+    curve = ingest_raw_trades(spark, root, programs).select(F.col("signer").alias("trader"), F.lit(0).alias("venue"), *columns)
+    swap = decode_swap_trades(spark, root, programs).select(F.col("user").alias("trader"), F.lit(1).alias("venue"), *columns)
+    return gains.trader_gains(curve.unionByName(swap))
+
+
+def trade_vs_quote(spark, root):
+    """The price paid in each trade against the last price published for its bonding curve."""
+    quotes = env.events_of(_t(spark, root, "bus_messages"), "PF_PRICE_UPDATED")
+    quotes = quotes.where("virtual_sol_reserves > 0 and virtual_token_reserves > 0")
+    return gains.trade_vs_quote(an.first_arrivals(_trade_events(spark, root)), quotes)
+
+
+def rebuild_market_state(spark, root, programs: Programs | None = None, at=None, table: str | None = None):
+    """Price and progress of every curve token as of a past moment, rebuilt from the transaction archive.
+
+    Both are stored in one table, at ``table``, a path not in use yet: readers
+    that are pointed to it see the price and progress of the same trade.
+    """
+    trades = ingest_raw_trades(spark, root, programs)
+    state = st.state_from_trades(trades if at is None else trades.where(F.col("ts") <= F.lit(at)))
+    return _stored(spark, state, table or sinks.new_table_path(spark, "market-state"))
+
+
+def copycat_tokens(spark, root):
+    """Tokens whose name imitates that of an earlier token."""
+    return copycats.copycat_tokens(_t(spark, root, "token_catalog"))
+
+
 def market_state_history(spark, root, programs: Programs | None = None):
     """Periods of unchanged reserves of every bonding curve and swap pool."""
     states = mk.market_states(_t(spark, root, "account_snapshots"), Programs.of(spark, programs))
