@@ -14,10 +14,7 @@ JOBS = sorted(
     if inspect.isfunction(fn)
     and fn.__module__ == jobs.__name__
     and not name.startswith("_")
-    and [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty] == [
-        inspect.signature(fn).parameters["spark"],
-        inspect.signature(fn).parameters["root"],
-    ]
+    and [n for n, p in inspect.signature(fn).parameters.items() if p.default is inspect.Parameter.empty] == ["spark", "root"]
 )
 
 
