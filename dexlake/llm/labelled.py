@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +56,20 @@ class Isotonic:
         self.y = np.array([b[2] / b[1] for b in blocks])
         self.low, self.high = low, high
 
-    def score(self, raw: np.ndarray) -> np.ndarray:
-        """Calibrated scores from 0 to 1; a hundredth keeps the raw order inside a step."""
-        place = np.clip((raw - self.low) / (self.high - self.low), 0, 1)
-        curve = np.interp(raw, self.x, self.y) if len(self.x) else place
-        return 0.99 * curve + 0.01 * place
-
     def column(self, raw: str) -> Column:
-        @F.pandas_udf("double")
-        def calibrated(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for part in parts:
-                yield pd.Series(self.score(part.to_numpy()))
-
-        return calibrated(raw)
+        """Calibrated scores from 0 to 1; a hundredth keeps the raw order inside a step.
+
+        They are Spark expressions: a further Python function in the same tasks
+        would double the Python processes that hold memory on each executor.
+        ``raw`` is read several times, so it should be a stored or once computed column.
+        """
+        at, place = F.col(raw), (F.col(raw) - self.low) / (self.high - self.low)
+        place = F.least(F.greatest(place, F.lit(0.0)), F.lit(1.0))
+        if not len(self.x):
+            return 0.99 * place + 0.01 * place
+        # Each line begins at a point of the curve and runs to the next; before the first and after the last it is level.
+        starts = [(-np.inf, self.x[0], self.y[0], 0.0), *zip(self.x, self.x, self.y, [*(np.diff(self.y) / np.diff(self.x)), 0.0], strict=True)]
+        names = ("after", "x", "y", "slope")
+        lines = F.array(*[F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(names, line, strict=True)]) for line in starts])
+        line = F.element_at(F.filter(lines, lambda s: s["after"] <= at), -1)
+        return 0.99 * (line["slope"] * (at - line["x"]) + line["y"]) + 0.01 * place

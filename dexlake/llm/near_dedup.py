@@ -122,14 +122,14 @@ def _links_within(percent: int):
             holds = np.zeros((len(sets), 2048), np.float32)
             holds[owner[part], token[part] - low] = 1
             shared += holds @ holds.T
-        linked = shared * 100 >= (sizes[:, None] + sizes - shared) * percent
         above, below, free = [], [], np.ones(len(sets), bool)
         for root in range(len(sets)):
             reached = [root] if free[root] else []
             free[root] = False
             while reached:
                 at = reached.pop()
-                new = np.flatnonzero(linked[at] & free)
+                common = shared[at].astype(np.float64)
+                new = np.flatnonzero((common * 100 >= (sizes[at] + sizes - common) * percent) & free)
                 free[new] = False
                 reached.extend(new)
                 above.extend([ids[at]] * len(new))

@@ -324,9 +324,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets; null texts stay null."""
 
-    @F.udf("string", useArrow=True)
-    def redacted(text: str | None, base: list, discovered: list) -> str | None:
-        return None if text is None else masked(text, [tuple(s) for s in [*base, *discovered]])
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, base: pa.Array, discovered: pa.Array) -> pa.Array:
+        rows = ((t.as_py(), [*b.as_py(), *d.as_py()]) for t, b, d in zip(texts, base, discovered, strict=True))
+        return pa.array((None if t is None else masked(t, [tuple(s.values()) for s in spans]) for t, spans in rows), pa.string())
 
     text = redacted("doc.text", "base", "discovered")
     return _located(docs, F.struct("*")).select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

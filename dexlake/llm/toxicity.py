@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dexlake.functions.once import computed_once
 from dexlake.llm import labelled, tables
 from dexlake.llm.scratch import Scratch
 
@@ -125,8 +126,13 @@ def learn_lexicon(docs: DataFrame) -> Lexicon:
 
 
 def dense(text: str, lexicon: Lexicon) -> Column:
-    """The features of a text column as a vector."""
-    return array_to_vector(F.udf(lambda t: features(t, lexicon), "array<double>", useArrow=True)(text))
+    """The features of a text column as a vector; one text at a time is unpacked."""
+
+    @F.arrow_udf("array<double>")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.array((features(t.as_py(), lexicon) for t in texts), pa.list_(pa.float64()))
+
+    return array_to_vector(counted(text))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -160,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
     model = trees.fit(share(rest, TREE_PARTS))
 
     def raw(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("raw", vector_to_array("probability")[1])
+        return computed_once(model.transform(rows), raw=vector_to_array("probability")[1])
 
     curve = labelled.Isotonic(raw(share(rest, CURVE_PARTS)).select("raw", "label"))
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dexlake.llm import chat, decontaminate, fingerprints, mixing, near_dedup, personal_data, quality, repeats, secret_scan, toxicity
+from dexlake.llm import chat, decontaminate, fingerprints, labelled, mixing, near_dedup, personal_data, quality, repeats, secret_scan, toxicity
 from dexlake.llm.scratch import Scratch
 
 ODD = [None, "", " \n", "one", "é ß", "a b c d e", "x" * 3000]
@@ -209,6 +209,26 @@ def test_held_out_accuracy(spark, fit, label, spoil):
     assert fit(table(spark, rows[:5]), labels.limit(0)).count() == 5
 
 
+def test_calibration_needs_no_python(spark):
+    rng = np.random.default_rng(5)
+    raw = np.concatenate([rng.random(400), [0.0, 1.0, -0.5, 1.5]])
+    rows = spark.createDataFrame([(float(r), float(rng.random() < r)) for r in raw], "raw double, label double")
+    for known in (rows, rows.where("label > 1")):
+        curve = labelled.Isotonic(known)
+        scored = rows.select("raw", curve.column("raw").alias("score"))
+        place = np.clip(raw, 0, 1)
+        want = 0.99 * (np.interp(raw, curve.x, curve.y) if len(curve.x) else place) + 0.01 * place
+        assert [r["score"] for r in scored.collect()] == want.tolist()
+        assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_toxicity_scores_in_one_python_step(spark):
+    rows = [f"{t} you idiot" for t in texts(31, 40)] + texts(32, 40)
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id int, toxic int")
+    kept = toxicity.toxicity(table(spark, rows), labels).where("score < 0.7")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("toxic", [10, 3])
 def test_few_toxic_labels(spark, toxic):
     # Made-up insults beside the same insults in praise, so that no list of insults tells them apart.
