@@ -17,6 +17,9 @@ from dexlake.operators import pricing as pr
 from dexlake.operators import resolve as rs
 from dexlake.operators import state as st
 
+# Subscriptions, and updates, of a mint that one block holds on average, at most.
+BLOCK = 1000
+
 
 def price_subscriptions(requests: DataFrame) -> DataFrame:
     """(req_offset, channel, mint, received_ts) of well-formed requests, the identifier trimmed."""
@@ -24,6 +27,26 @@ def price_subscriptions(requests: DataFrame) -> DataFrame:
     return parsed.select("req_offset", "channel", trim_space(F.col("raw_identifier")).alias("mint"), "received_ts")
 
 
+def paired_by_mint(subs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each subscription with each update of its mint.
+
+    A popular mint makes most of the pairs, so its subscriptions and updates are
+    cut into blocks, and each pair of blocks can go to a task of its own.
+    """
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("mint").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+
+    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        df = df.join(sizes, "mint").withColumn(own, F.pmod(F.xxhash64(key), f"{own}_blocks"))
+        df = df.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)))
+        return df.drop("sub_blocks", "update_blocks")
+
+    sizes = blocks(subs, "sub_blocks").join(blocks(updates, "update_blocks"), "mint")
+    subs, updates = dealt(subs, "req_offset", "sub", "update"), dealt(updates, "msg_id", "update", "sub")
+    return subs.hint("merge").join(updates, ["mint", "sub", "update"]).drop("sub", "update")
+
+
 def price_feed(requests: DataFrame, trade_events: DataFrame) -> DataFrame:
     """One row per (subscription, accepted first-arrival trade of its mint arriving no earlier than it)."""
     trades = st.accepted_events(pr.with_trade_pricing(an.first_arrivals(trade_events)))
@@ -33,7 +56,7 @@ def price_feed(requests: DataFrame, trade_events: DataFrame) -> DataFrame:
         "ts", "ingest_ts",
     )
     subs = price_subscriptions(requests)
-    joined = subs.join(updates, "mint").where(F.col("ingest_ts") >= F.col("received_ts"))
+    joined = paired_by_mint(subs, updates).where(F.col("ingest_ts") >= F.col("received_ts"))
     return joined.select("req_offset", "channel", "mint", "msg_id", "signature", "price", "direction", "ts", "ingest_ts")
 
 
